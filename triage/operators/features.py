@@ -76,7 +76,7 @@ class Featurizer:
 
     def lemmas(self, df: DataFrame, key: list[str], text_col: str = "message") -> DataFrame:
         toks = df.withColumn("tokens", text.tokenize(F.col(text_col)))
-        return self.lemmatizer.transform(toks, key, "tokens", "lemmas")
+        return self.lemmatizer.transform(toks, "tokens", "lemmas")
 
     def terms(self, df: DataFrame, key: list[str], text_col: str = "message") -> DataFrame:
         lem = self.lemmas(df, key, text_col)

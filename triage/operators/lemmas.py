@@ -111,17 +111,17 @@ class Lemmatizer:
             raise ValueError("the lemma table is too large for in-place lookup; use transform")
         return self._udf(tokens)
 
-    def transform(self, df: DataFrame, key: list[str], tokens: str = "tokens",
-                  out: str = "lemmas") -> DataFrame:
-        """Add ``out`` with the lemmas of array column ``tokens``; ``key`` is unique."""
+    def transform(self, df: DataFrame, tokens: str = "tokens", out: str = "lemmas") -> DataFrame:
+        """Add ``out`` with the lemmas of the array column ``tokens``."""
         if self._udf is not None:
             return df.withColumn(out, self._udf(F.col(tokens)))
-        exploded = df.select(*key, F.posexplode_outer(tokens).alias("_pos", "_tok"))
+        # Lemmas depend on the tokens only: map each distinct token array once.
+        arrays = df.select(F.col(tokens).alias("_toks")).distinct()
+        exploded = arrays.select("_toks", F.posexplode_outer("_toks").alias("_pos", "_tok"))
         mapped = exploded.join(self.table, exploded["_tok"] == self.table["form"], "left").select(
-            *key, "_pos", F.coalesce("lemma", "_tok").alias("_lem"))
-        regrouped = mapped.groupBy(*key).agg(
+            "_toks", "_pos", F.coalesce("lemma", "_tok").alias("_lem"))
+        regrouped = mapped.groupBy("_toks").agg(
             F.sort_array(F.collect_list(F.when(F.col("_pos").isNotNull(),
                                                F.struct("_pos", "_lem")))).alias("_l"))
-        lem = regrouped.select(*key, F.transform("_l", lambda s: s["_lem"]).alias(out))
-        cond = [df[k].eqNullSafe(lem[k]) for k in key]
-        return df.join(lem, cond, "left").select(df["*"], lem[out])
+        lem = regrouped.select("_toks", F.transform("_l", lambda s: s["_lem"]).alias(out))
+        return df.join(lem, df[tokens] == lem["_toks"], "left").drop("_toks")
