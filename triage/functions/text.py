@@ -65,8 +65,8 @@ def bin_order(count: Column, closed: str = "right") -> Column:
 
 
 def bin_label(order: Column) -> Column:
-    """Bin name of a bin_order value."""
-    return F.element_at(F.array(*[F.lit(b) for b in BIN_LABELS]), order)
+    """Bin name of a bin_order value; null stays null."""
+    return F.when(order.isNotNull(), F.element_at(F.array(*[F.lit(b) for b in BIN_LABELS]), order))
 
 
 def word_count_bin(count: Column, closed: str = "right") -> Column:
