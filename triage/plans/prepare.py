@@ -161,3 +161,11 @@ def conflicting_label_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = vectors.groupBy("id", "v").agg(F.count(F.lit(1)).alias("_n"))
     return (pairs.groupBy("id").agg(F.count(F.lit(1)).alias("n_variants"))
             .where(F.col("n_variants") >= 2))
+
+
+def overwrite_roundtrip(spark: SparkSession, labelled: DataFrame, names: list[str],
+                        table_name: str, location: str) -> DataFrame:
+    """Store ``labelled`` as ``table_name``, replacing any earlier table of that
+    name, and read the whole table back by name."""
+    tables.write_table(labelled, table_name, location, names)
+    return tables.read_table(spark, table_name)

@@ -31,7 +31,8 @@ from triage.sources.model_store import LinearTextModel
 
 def arrival_stream(spark: SparkSession, source_dir: str, glob: str = "*.parquet",
                    files_per_batch: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(schemas.ARRIVALS).option("pathGlobFilter", glob)
+    reader = (spark.readStream.schema(schemas.ARRIVALS).option("pathGlobFilter", glob)
+              .option("recursiveFileLookup", "true"))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(source_dir)
