@@ -79,8 +79,10 @@ def classification_report(conf: DataFrame) -> DataFrame:
 
     A row per class '0' and '1' seen in truths or predictions, with that class
     taken as positive (0/0 is null), then 'accuracy', 'macro avg' and
-    'weighted avg'; averages skip null scores.
+    'weighted avg'; averages skip null scores. The counts (one row per label)
+    are persisted once, since every part of the report reads them.
     """
+    conf = conf.persist()
     tp, fp, fn, tn, rows = (F.col(c) for c in ["tp", "fp", "fn", "tn", "rows"])
     null = F.lit(None).cast("double")
 
