@@ -55,3 +55,14 @@ def test_histogram_stream_counts_distinct(spark):
                               glob="*.parquet", files_per_batch=1).awaitTermination()
     got = {r.word_count_bin: r["count"] for r in S.read_histogram(spark, os.path.join(root, "sink")).collect()}
     assert got == {"0-9": 1, "10-19": 1, "20-29": 0, "30-39": 0, "40-49": 0, "50+": 0}
+
+
+def test_repeated_weight_rows_count_once(spark):
+    from triage.operators import scoring
+    feats = spark.createDataFrame([(1, 5, 1.0)], "k long, idx int, value double")
+    rows = spark.createDataFrame([(1,)], "k long")
+    # Made-up weights with an exact copy of one row.
+    w = spark.createDataFrame([("a", 5, 0.5), ("a", 5, 0.5), ("a", INTERCEPT, -0.75)],
+                              "category string, idx int, weight double")
+    got = scoring.label_scores(feats, rows, ["k"], w).first()
+    assert got.score == -0.25

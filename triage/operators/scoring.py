@@ -26,7 +26,9 @@ def label_scores(features: DataFrame, rows: DataFrame, key: list[str], weights:
                  max_broadcast_rows: int = BROADCAST_WEIGHT_ROWS) -> DataFrame:
     """key..., category, score for every label that has weights."""
     feats = with_intercept(features, rows, key)
-    w = sized_broadcast(weights.select("category", "idx", "weight"), max_broadcast_rows)
+    # A weights table may repeat a (category, idx) row as an exact copy; count it once.
+    unique = weights.select("category", "idx", "weight").dropDuplicates(["category", "idx"])
+    w = sized_broadcast(unique, max_broadcast_rows)
     joined = feats.join(w, "idx", "inner")
     return joined.groupBy(*key, "category").agg(
         F.sum(F.col("value") * F.col("weight")).alias("score"))
