@@ -7,6 +7,8 @@ character of the field as a digit, and values above 1 become 1.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -90,16 +92,24 @@ _ALL_DIGIT_ENDS = r"^(?:[^;]*[0-9];)*[^;]*[0-9]$"
 def rejection_reason(packed: Column, names: list[str]) -> Column:
     """First failing check of a packed row against the names, or null.
 
-    Names are compared on the whole string: with the field count already
-    equal, the fields less their tails joined by ';' equal the joined names
-    exactly when every position matches.
+    With the field count equal, a row whose fields are each its name plus two
+    characters passes the name check; it is well-formed when the second of
+    those characters is a digit. Both tests are one anchored pattern over the
+    literal names, so no field needs splitting. When a name is empty (a short
+    field in the names row), the general per-field rule is used instead.
     """
     n = len(names)
-    stripped = F.regexp_replace(packed, _FIELD_TAIL, "")
+    if any(name == "" for name in names):
+        stripped = F.regexp_replace(packed, _FIELD_TAIL, "")
+        names_ok = stripped == F.lit(SEPARATOR.join(names))
+        digits_ok = packed.rlike(_ALL_DIGIT_ENDS)
+    else:
+        names_ok = packed.rlike("^" + ";".join(re.escape(x) + "[^;]{2}" for x in names) + "$")
+        digits_ok = packed.rlike("^" + ";".join(re.escape(x) + "[^;][0-9]" for x in names) + "$")
     return (F.when(packed.isNull(), F.lit("null"))
             .when(F.size(split_fields(packed)) != n, F.lit("field_count"))
-            .when(stripped != F.lit(SEPARATOR.join(names)), F.lit("name_mismatch"))
-            .when(~packed.rlike(_ALL_DIGIT_ENDS), F.lit("bad_value")))
+            .when(~names_ok, F.lit("name_mismatch"))
+            .when(~digits_ok, F.lit("bad_value")))
 
 
 def validate_categories(categories: DataFrame, names: list[str]) -> DataFrame:
