@@ -94,10 +94,10 @@ def default_ranks() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
-def encoded_documents(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
-    """Ids of every text and the bytes they decode to: doc_id, token_ids, decoded."""
+def encoded_documents(docs: DataFrame, ranks_path: str | None = None, keep: list[str] | None = None) -> DataFrame:
+    """Ids of every text and the bytes they decode to: doc_id, the columns in ``keep``, token_ids, decoded."""
     path = ranks_path or default_ranks()
-    ids = docs.select("doc_id", encode("text", path).alias("token_ids"))
+    ids = docs.select("doc_id", *(keep or []), encode("text", path).alias("token_ids"))
     return ids.withColumn("decoded", decode("token_ids", path))
 
 
