@@ -5,7 +5,7 @@ that. Sorting each of them would shuffle a multiple of the corpus; instead windo
 are dealt out by one digit after another, and only those that still share all digits
 go on:
 
-1. the rarest 32-byte string inside a window, by hash order. Adjacent windows mostly
+1. the least 24-byte string inside a window, by the order of hashes. Adjacent windows mostly
    have the same one, so a whole run of windows is one row. Runs that equal an earlier
    run byte for byte are repeats throughout; runs whose digit nothing shares are done.
 2. all bytes of the window, for the first of each kind of run. Equal groups are
@@ -22,8 +22,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from triage.session import run_folder
+
 WINDOW = 100
-DIGIT = 32
+DIGIT = 24
 CHUNK = 1 << 23
 BASE = 0x9E3779B97F4A7C15 | 1
 BYTE_VALUES = np.random.default_rng(100).integers(1, 1 << 63, 256, np.uint64)
@@ -135,6 +137,19 @@ def spans(packed: pa.Scalar) -> np.ndarray:
     return np.column_stack([numbers >> 31, numbers & ((1 << 31) - 1)]).astype(np.int64)
 
 
+def whole_copies(docs: DataFrame) -> DataFrame:
+    """The doc_id of every text that equals one with a smaller doc_id and has a window at all.
+
+    Written out, so that Spark knows the size of this short list when it plans the
+    joins with it.
+    """
+    path = run_folder(docs.sparkSession, "copies")
+    texts = docs.filter(F.octet_length("text") >= WINDOW).select("doc_id", F.sha2("text", 256).alias("digest"))
+    first = texts.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies")).filter("copies > 1")
+    texts.join(first, "digest").filter("doc_id > first").select("doc_id").write.parquet(path)
+    return docs.sparkSession.read.schema("doc_id long").parquet(path)
+
+
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """Texts as UTF-8 without any byte inside a 100-byte string that also starts earlier.
 
@@ -143,7 +158,10 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     which may begin or end inside a character. A null text is empty. Rows with equal
     doc_id and text don't count as repeats of each other.
     """
-    docs = docs.select("doc_id", "text")
+    copies = whole_copies(docs)
+    all_gone = docs.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes")).join(copies, "doc_id").select(
+        "doc_id", "n_bytes", F.col("n_bytes").alias("n_removed"), F.lit(1).cast("long").alias("n_spans"), F.lit(b"").alias("kept"))
+    docs = docs.select("doc_id", "text").join(copies, "doc_id", "left_anti")
     runs = docs.mapInArrow(emit_runs, "doc_id long, digit long, content long, first long, last long").repartition("digit")
     kinds = W.partitionBy("digit")
     same = W.partitionBy("digit", "content").orderBy("doc_id", "first")
@@ -157,7 +175,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     windows = windows.withColumn("turn", F.rank().over(W.partitionBy("code").orderBy("doc_id", "start")))
     single = windows.filter("turn > 1").select("doc_id", span(F.col("start"), F.lit(WINDOW)).alias("span"))
     gone = whole.unionByName(single).groupBy("doc_id").agg(F.collect_list("span").alias("spans"))
-    return docs.join(gone, "doc_id", "left").mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    rest = docs.join(gone, "doc_id", "left").mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    return rest.unionByName(all_gone)
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
