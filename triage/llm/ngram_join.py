@@ -71,9 +71,9 @@ def bucket_ranks(docs: DataFrame) -> np.ndarray:
         for part in np.array_split(np.flatnonzero(counts), 32):
             yield pa.RecordBatch.from_arrays([pa.array(part.astype(np.int32)), pa.array(counts[part])], ["bucket", "n"])
 
-    table = docs.select("text").mapInArrow(count, "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
+    table = docs.select("text").mapInArrow(count, "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
     ranks = np.zeros(size, np.uint64)
-    ranks[table["bucket"].to_numpy(np.int64)] = np.minimum(np.log2(1 + table["n"].to_numpy(float)) * 700, 32767).astype(np.uint64)
+    ranks[table["bucket"].to_numpy()] = np.minimum(np.log2(1 + table["n"].to_numpy()) * 700, 32767).astype(np.uint64)
     return ranks
 
 
