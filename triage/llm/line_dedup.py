@@ -19,6 +19,7 @@ EDITS = 2
 MIN_CHARS = 30
 MIN_REPEATS = 10
 MAX_SHARE = 0.2
+BROADCAST_KEYS = 2_000_000  # 16 MB of keys
 
 
 def text_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
@@ -51,8 +52,9 @@ def near_equal(lines: DataFrame, folder: str, edits: int = EDITS) -> DataFrame:
     # Repeats of one line are combined before the shuffle; keys of a single line are of no use.
     shared = keys.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).filter("low < high")
     shared.select("key").write.parquet(f"{folder}/keys")
-    # Read from files, the few shared keys have a known size, by which Spark may broadcast them.
     shared = lines.sparkSession.read.parquet(f"{folder}/keys")
+    if shared.count() <= BROADCAST_KEYS:
+        shared = F.broadcast(shared)
     members = keys.join(shared, "key").groupBy("key", "id").agg(F.any_value("line").alias("line"))
     other = members.select("key", F.col("id").alias("other"), F.col("line").alias("other_line"))
     pairs = members.join(other, "key").filter(
