@@ -8,6 +8,7 @@ that don't hold a document, and stripes are read in parallel.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from functools import lru_cache
 
@@ -22,10 +23,20 @@ from triage.session import run_folder
 
 END_ID = 2
 CACHED_WORDS = 1_000_000
+# A full stop or comma between a letter or digit and a space, which the tokenizer always takes by itself.
+PUNCTUATION = re.compile(rb"(?:(?<=[a-z0-9])|(?<=\xc3[\x80-\x96\x98-\xb6\xb8-\xbf]))([.,])(?=\s)")
+
+
+def words_of(text: str | None) -> list[bytes]:
+    """The words of a text in a form that fewer different ones share, with the same ids."""
+    data = (text or "").encode()
+    if b"<|" not in data:  # the names of special tokens are told from text by their case
+        data = PUNCTUATION.sub(rb" \1", data.lower())
+    return data.split()
 
 
 class WordEncoder:
-    """Encodes texts with a tokenizer that never joins words across spaces.
+    """Encodes texts with a tokenizer that ignores case and never joins words across spaces.
 
     Every word between ASCII spaces is encoded apart and kept for its next use.
     Once ``cached`` words are held, further ones are encoded anew each time.
@@ -37,7 +48,7 @@ class WordEncoder:
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Ids of each text, with the end id; a null text has the end id only."""
-        texts = [(text or "").encode().split() for text in texts]
+        texts = [words_of(text) for text in texts]
         new = list({word for words in texts for word in words if word not in self.known})
         coded = self.tokenizer.encode_batch_fast([word.decode() for word in new], add_special_tokens=False)
         fresh = {word: np.array(c.ids, np.int32).tobytes() for word, c in zip(new, coded)}
