@@ -135,9 +135,9 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS
     chosen = labels.filter(F.pmod(F.xxhash64("doc_id", F.lit("fit")), F.lit(1_000_000)) < int(share * 1_000_000))
     values = chosen.select("doc_id", F.array(*(F.col(c).cast("double") for c in names)).alias("values"))
     hashed = per_value(lambda: terms, "array<int>")("text").alias("terms")
-    found = docs.select("doc_id", "text").join(values, "doc_id").select("doc_id", hashed, "values").toPandas()
-    found = found.sort_values("doc_id")
-    return [np.asarray(t, np.int64) for t in found["terms"]], np.array(found["values"].tolist()).reshape(-1, len(names))
+    found = docs.select("doc_id", "text").join(values, "doc_id").select("doc_id", hashed, "values").toArrow().sort_by("doc_id")
+    rows = [t.values.to_numpy().astype(np.int64) for t in found.column("terms")]
+    return rows, np.array(found.column("values").to_pylist()).reshape(-1, len(names))
 
 
 def scored(docs: DataFrame, model: ClassifierChain | GradeModel) -> DataFrame:
