@@ -85,12 +85,13 @@ def ordered(grams: np.ndarray, ranks: np.ndarray) -> np.ndarray:
 class PrefixTree:
     """Ordered sets in a tree whose edges hold runs of n-grams; nodes are numbered level by level."""
 
-    def __init__(self, sets: list[np.ndarray]):
-        vocabulary, self.ids = np.unique(np.concatenate(sets), return_inverse=True)
-        self.sizes = np.array([len(s) for s in sets])
+    def __init__(self, sets: list[np.ndarray], sizes: np.ndarray):
+        """``sizes`` count the n-grams that aren't in ``sets`` because no other set has them."""
+        vocabulary, ids = np.unique(np.concatenate(sets), return_inverse=True)
+        self.sizes, lengths = sizes, np.array([len(s) for s in sets])
         # Reversed: the most frequent n-grams, which near copies share, stand at the root.
-        self.sets = [s[::-1] for s in np.split(self.ids, np.cumsum(self.sizes)[:-1])]
-        self.flags = np.zeros(len(vocabulary) + 1, bool)
+        self.sets = [s[::-1] for s in np.split(ids, np.cumsum(lengths)[:-1])]
+        self.flags = np.zeros(len(vocabulary), bool)
         self.levels: list[tuple] = []
         runs, start = [], 0
         # Each entry is a node to split: its sets, the n-grams that they share so far, and its parent.
@@ -103,9 +104,8 @@ class PrefixTree:
                 differ = np.flatnonzero(first[depth:size] != last[depth:size])
                 end = depth + int(differ[0]) if len(differ) else size
                 runs.append(first[depth:end])
-                sizes = self.sizes[members]
-                leaf = [m for m in members if self.sizes[m] == end]
-                level.append((parent, start, start + end - depth, sizes.min(), sizes.max() - end, leaf))
+                leaf = [m for m in members if lengths[m] == end]
+                level.append((parent, start, start + end - depth, sizes[members].min(), lengths[members].max() - end, leaf))
                 start += end - depth
                 rest, at = members[len(leaf):], 0
                 while at < len(rest):
@@ -125,7 +125,7 @@ class PrefixTree:
         self.flags[self.sets[probe]] = True
         shared = np.concatenate([[0], np.cumsum(self.flags[self.tokens])])
         self.flags[self.sets[probe]] = False
-        size, found, above = len(self.sets[probe]), [], np.zeros(1, np.int64)
+        size, found, above = self.sizes[probe], [], np.zeros(1, np.int64)
         for parent, start, end, shortest, rest, leaves in self.levels:
             overlap = above[parent] + shared[end] - shared[start]
             overlap[overlap + rest < needed(size, shortest)] = -len(self.tokens)  # stays out of reach below
@@ -138,13 +138,36 @@ class PrefixTree:
         return np.concatenate(found) if found else np.array([], np.int64)
 
 
+def linkable(sets: list[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The sets that may link at all, by number, and their n-grams that others of them share.
+
+    A set that shares too few of its n-grams with all others together links with
+    none. Without it others may share too few, so this repeats until nothing changes.
+    """
+    sizes = np.array([len(s) for s in sets])
+    vocabulary, grams = np.unique(np.concatenate(sets), return_inverse=True)
+    owner, least = np.repeat(np.arange(len(sets)), sizes), -(-LINK_NUMERATOR * sizes // LINK_DENOMINATOR)
+    while True:
+        common = np.bincount(grams, minlength=len(vocabulary))[grams] > 1
+        enough = np.bincount(owner[common], minlength=len(sets)) >= least
+        inside = enough[owner]
+        if inside.all():
+            numbers = np.unique(owner)
+            return numbers, np.split(grams[common], np.searchsorted(owner[common], numbers[1:]))
+        grams, owner = grams[inside], owner[inside]
+
+
 def spanning_links(sets: list[np.ndarray]) -> list[tuple[int, int]]:
     """Links that connect exactly the sets which chains of similar ones connect.
 
     The smallest part not yet known to be complete looks for links of its members,
     so the largest part is never searched from.
     """
-    tree, links = PrefixTree(sets), []
+    numbers, shared = linkable(sets)
+    if not len(numbers):
+        return []
+    tree, links = PrefixTree(shared, np.array([len(sets[i]) for i in numbers])), []
+    sets = shared
     part = list(range(len(sets)))
     members = {i: [i] for i in part}
     todo = {i: [i] for i in part}
@@ -164,7 +187,7 @@ def spanning_links(sets: list[np.ndarray]) -> list[tuple[int, int]]:
                 part[m] = large
             members[large] += members.pop(small)
             todo[large] = todo.get(large, []) + todo.pop(small, [])
-    return links
+    return [(int(numbers[a]), int(numbers[b])) for a, b in links]
 
 
 def candidate_groups(firsts: DataFrame) -> DataFrame:
