@@ -35,10 +35,10 @@ def test_restart_without_loss_or_repeat(spark):
     _model(spark).save(model_path)
     _write_arrivals(spark, src, "a", [(1, "Floods everywhere"), (2, None), (3, "quiet")])
     args = (spark, src, model_path, os.path.join(root, "sink"), os.path.join(root, "ckpt"))
-    S.classify_stream(*args, glob="*.parquet").awaitTermination()
+    S.classify_stream(*args).awaitTermination()
     # Second delivery: a redelivered arrival and a new one, after a restart.
     _write_arrivals(spark, src, "b", [(1, "Floods everywhere"), (4, "flood")])
-    S.classify_stream(*args, glob="*.parquet").awaitTermination()
+    S.classify_stream(*args).awaitTermination()
     got = sorted(tuple(r) for r in S.read_classified(spark, os.path.join(root, "sink")).collect())
     assert len(got) == 4 * 3
     pred = {(a, c): p for a, c, p in got}
@@ -52,7 +52,7 @@ def test_histogram_stream_counts_distinct(spark):
     _write_arrivals(spark, src, "a", [(1, "one two"), (2, None), (3, "?!")])
     _write_arrivals(spark, src, "b", [(1, "one two"), (4, " ".join(["w"] * 11))])
     S.length_histogram_stream(spark, src, os.path.join(root, "sink"), os.path.join(root, "ck"),
-                              glob="*.parquet", files_per_batch=1).awaitTermination()
+                              files_per_batch=1).awaitTermination()
     got = {r.word_count_bin: r["count"] for r in S.read_histogram(spark, os.path.join(root, "sink")).collect()}
     assert got == {"0-9": 1, "10-19": 1, "20-29": 0, "30-39": 0, "40-49": 0, "50+": 0}
 

@@ -43,7 +43,8 @@ def hashed_vectors(df: DataFrame, terms: str = "terms") -> DataFrame:
 def normalize_vectors(df: DataFrame) -> DataFrame:
     """Scale ``values`` to unit Euclidean length; empty vectors stay empty."""
     norm = F.sqrt(F.aggregate("values", F.lit(0.0), lambda acc, v: acc + v * v))
-    return df.withColumn("values", F.transform("values", lambda v: v / norm))
+    # Repeated into an array, the norm is computed once a row, not once an element.
+    return df.withColumn("values", F.zip_with("values", F.array_repeat(norm, F.size("values")), lambda v, n: v / n))
 
 
 def long_form(df: DataFrame, key: list[str]) -> DataFrame:

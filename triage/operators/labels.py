@@ -84,9 +84,9 @@ def resolve_label_names(categories: DataFrame) -> list[str]:
 
 
 # A field less its last two characters, for every field at once.
-_FIELD_TAIL = r"[^;]{1,2}(?=;|$)"
+_FIELD_TAIL = r"[^;]{1,2}(?=;|\z)"
 # Every field ends in an ASCII digit.
-_ALL_DIGIT_ENDS = r"^(?:[^;]*[0-9];)*[^;]*[0-9]$"
+_ALL_DIGIT_ENDS = r"^(?:[^;]*[0-9];)*[^;]*[0-9]\z"
 
 
 def rejection_reason(packed: Column, names: list[str]) -> Column:
@@ -104,8 +104,8 @@ def rejection_reason(packed: Column, names: list[str]) -> Column:
         names_ok = stripped == F.lit(SEPARATOR.join(names))
         digits_ok = packed.rlike(_ALL_DIGIT_ENDS)
     else:
-        names_ok = packed.rlike("^" + ";".join(re.escape(x) + "[^;]{2}" for x in names) + "$")
-        digits_ok = packed.rlike("^" + ";".join(re.escape(x) + "[^;][0-9]" for x in names) + "$")
+        names_ok = packed.rlike("^" + ";".join(re.escape(x) + "[^;]{2}" for x in names) + r"\z")
+        digits_ok = packed.rlike("^" + ";".join(re.escape(x) + "[^;][0-9]" for x in names) + r"\z")
     return (F.when(packed.isNull(), F.lit("null"))
             .when(F.size(split_fields(packed)) != n, F.lit("field_count"))
             .when(~names_ok, F.lit("name_mismatch"))

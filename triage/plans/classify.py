@@ -163,12 +163,15 @@ def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- arrivals as a stream ----------------------------------------------------
 
 def classify_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the arrivals file as a stream with the given model, then read the sink."""
+    """Score the arrivals as a stream with the given model, then read the sink.
+
+    The pattern matches a single file as well as a folder of part files.
+    """
     from triage.streaming.arrivals import classify_stream as start, read_classified
     folder = run_folder(spark, "stream")
     given_model(spark, data_dir).save(f"{folder}/model")
-    query = start(spark, data_dir, f"{folder}/model", f"{folder}/sink", f"{folder}/checkpoint",
-                  glob="arrivals.parquet")
+    query = start(spark, f"{data_dir}/arrivals.parquet*", f"{folder}/model", f"{folder}/sink",
+                  f"{folder}/checkpoint")
     query.awaitTermination()
     return read_classified(spark, f"{folder}/sink")
 
@@ -177,7 +180,7 @@ def arrival_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the length histogram over the arrivals file as a stream, then read it."""
     from triage.streaming.arrivals import length_histogram_stream, read_histogram
     folder = run_folder(spark, "histogram")
-    query = length_histogram_stream(spark, data_dir, f"{folder}/sink", f"{folder}/checkpoint",
-                                    glob="arrivals.parquet")
+    query = length_histogram_stream(spark, f"{data_dir}/arrivals.parquet*", f"{folder}/sink",
+                                    f"{folder}/checkpoint")
     query.awaitTermination()
     return read_histogram(spark, f"{folder}/sink")

@@ -29,30 +29,31 @@ from triage.operators.profile import bin_domain
 from triage.sources.model_store import LinearTextModel
 
 
-def arrival_stream(spark: SparkSession, source_dir: str, glob: str = "*.parquet",
-                   files_per_batch: int | None = None) -> DataFrame:
-    reader = (spark.readStream.schema(schemas.ARRIVALS).option("pathGlobFilter", glob)
-              .option("recursiveFileLookup", "true"))
+def arrival_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
+    """Arrivals from a folder of Parquet files or from a pattern of files and folders."""
+    reader = spark.readStream.schema(schemas.ARRIVALS)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(source_dir)
+    return reader.parquet(source)
 
 
 def classify_stream(spark: SparkSession, source_dir: str, model_path: str, sink_dir: str,
-                    checkpoint_dir: str, glob: str = "*.parquet",
+                    checkpoint_dir: str,
                     files_per_batch: int | None = None, available_now: bool = True
                     ) -> StreamingQuery:
     """Start scoring arrivals into ``sink_dir`` (arrival_id, category, predicted)."""
     model = LinearTextModel.load(spark, model_path)
     names = model.names
     model.featurizer()
-    stream = arrival_stream(spark, source_dir, glob, files_per_batch).select(
+    stream = arrival_stream(spark, source_dir, files_per_batch).select(
         "arrival_id", "message").dropDuplicates(["arrival_id"])
 
     def score_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()  # scoring reads it more than once
         arrays = model.predict(batch, ["arrival_id"])
         rows = scoring.long_predictions(arrays, ["arrival_id"], names)
         rows.write.mode("overwrite").parquet(f"{sink_dir}/batch={batch_id}")
+        batch.unpersist()
 
     writer = stream.writeStream.foreachBatch(score_batch).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -65,11 +66,11 @@ def read_classified(spark: SparkSession, sink_dir: str) -> DataFrame:
 
 
 def length_histogram_stream(spark: SparkSession, source_dir: str, sink_dir: str,
-                            checkpoint_dir: str, glob: str = "*.parquet",
+                            checkpoint_dir: str,
                             files_per_batch: int | None = None, available_now: bool = True
                             ) -> StreamingQuery:
     """Start the running histogram of distinct arrivals per length bin."""
-    stream = arrival_stream(spark, source_dir, glob, files_per_batch).select(
+    stream = arrival_stream(spark, source_dir, files_per_batch).select(
         "arrival_id", "message").dropDuplicates(["arrival_id"])
     binned = stream.select(text.bin_order(text.word_count(F.col("message"))).alias("bin_order"))
     counts = binned.where(F.col("bin_order").isNotNull()).groupBy("bin_order").count()
