@@ -31,7 +31,7 @@ from triage.sources.model_store import LinearTextModel
 
 def arrival_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
     """Arrivals from a folder of Parquet files or from a pattern of files and folders."""
-    reader = spark.readStream.schema(schemas.ARRIVALS)
+    reader = spark.readStream.schema(schemas.ARRIVALS).option("recursiveFileLookup", "true")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(source)
