@@ -29,6 +29,7 @@ NGRAM_WORDS = 5
 LINK_NUMERATOR, LINK_DENOMINATOR = 75, 100
 BUCKET_BITS = 20
 BLOCK_SETS = 4000
+EXTRA_SHARE = 20
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -190,10 +191,29 @@ def spanning_links(sets: list[np.ndarray]) -> list[tuple[int, int]]:
     return [(int(numbers[a]), int(numbers[b])) for a, b in links]
 
 
-def candidate_groups(firsts: DataFrame) -> DataFrame:
-    """(id, component) of the sets that share one of their first n-grams: firsts(id, grams)."""
-    shared = firsts.select("id", F.explode("grams").alias("gram")).withColumn("least", F.min("id").over(W.partitionBy("gram")))
-    return connected_components(shared.filter("id != least").select(F.col("id").alias("a"), F.col("least").alias("b")).distinct())
+def first_count(size: int) -> int:
+    """How many of a set's rarest n-grams to compare: see ``candidate_groups``."""
+    return size - -(-LINK_NUMERATOR * size // LINK_DENOMINATOR) + 1 + size // EXTRA_SHARE
+
+
+def candidate_groups(firsts: DataFrame, folder: str) -> DataFrame:
+    """(id, component) of the sets that share enough of their first n-grams: firsts(id, n, grams).
+
+    Each set has a twentieth more first n-grams than one shared one would take, so
+    linked sets share at least a twentieth of the smaller one. That leaves out most
+    sets which only have a passage in common.
+    """
+    gram = W.partitionBy("gram")
+    shared = firsts.select("id", "n", F.explode("grams").alias("gram")).select(
+        "id", "n", F.min("id").over(gram).alias("least"), F.max("id").over(gram).alias("most")).filter("least < most")
+    counts = shared.groupBy("id", "n", "least").agg(F.count("*").alias("times"))
+    counts.write.parquet(f"{folder}/shared")
+    counts = firsts.sparkSession.read.parquet(f"{folder}/shared")
+    smallest_partner = F.ceil(F.col("n") * LINK_NUMERATOR / LINK_DENOMINATOR)
+    enough = counts.groupBy("id", "n").agg(F.sum("times").alias("times")).filter(
+        F.col("times") >= 1 + F.floor(smallest_partner / EXTRA_SHARE)).select("id")
+    edges = counts.filter("id != least").join(enough, "id").select(F.col("id").alias("a"), F.col("least").alias("b"))
+    return connected_components(edges).join(enough, "id")
 
 
 def group_links(texts: DataFrame, groups: DataFrame, ranks) -> DataFrame:
@@ -232,9 +252,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
     def first_grams(text: str | None) -> dict:
         grams = ordered(ngrams(text), ranks.value)
-        first = len(grams) - int(needed(len(grams), -(-LINK_NUMERATOR * len(grams) // LINK_DENOMINATOR))) + 1
         return {"n": len(grams), "content": xxhash.xxh3_64_intdigest(grams.tobytes()) >> 1 if len(grams) else None,
-                "grams": grams[:first] if len(grams) else []}
+                "grams": grams[:first_count(len(grams))]}
 
     kind = "struct<n:long,content:long,grams:array<long>>"
     docs.select("doc_id", per_value(lambda: first_grams, kind)("text").alias("set")).select("doc_id", "set.*").write.parquet(f"{folder}/sets")
@@ -244,8 +263,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     copies = sets.select("doc_id", "content").join(equal, "content").filter("doc_id != first").select("doc_id", "first")
     copies.write.parquet(f"{folder}/copies")
     copies = spark.read.parquet(f"{folder}/copies")
-    firsts = sets.filter("n > 0").join(copies, "doc_id", "left_anti").select(F.col("doc_id").alias("id"), "grams")
-    groups = candidate_groups(firsts)
+    firsts = sets.filter("n > 0").join(copies, "doc_id", "left_anti").select(F.col("doc_id").alias("id"), "n", "grams")
+    groups = candidate_groups(firsts, folder)
     links = group_links(docs.withColumnRenamed("doc_id", "id"), groups, ranks)
     found = connected_components(links).withColumnRenamed("id", "first")
     rows = sets.select("doc_id", F.col("n").alias("n_shingles")).join(copies, "doc_id", "left")
