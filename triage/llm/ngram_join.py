@@ -28,7 +28,8 @@ NGRAM_WORDS = 5
 # Sets link when LINK_NUMERATOR of LINK_DENOMINATOR parts of their union are shared.
 LINK_NUMERATOR, LINK_DENOMINATOR = 75, 100
 BUCKET_BITS = 20
-BLOCK_SETS = 4000
+# The sets and n-grams that a block of a large candidate group holds; both bound a task's memory.
+BLOCK_SETS, BLOCK_NGRAMS = 4000, 2_000_000
 EXTRA_SHARE = 20
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -96,7 +97,7 @@ class PrefixTree:
         self.levels: list[tuple] = []
         runs, start = [], 0
         # Each entry is a node to split: its sets, the n-grams that they share so far, and its parent.
-        open_nodes = [(sorted(range(len(sets)), key=lambda i: self.sets[i].tolist()), 0, 0)]
+        open_nodes = [(sorted(range(len(sets)), key=lambda i: self.sets[i].astype(">u4").tobytes()), 0, 0)]
         while open_nodes:
             level, below = [], []
             for members, depth, parent in open_nodes:
@@ -197,7 +198,7 @@ def first_count(size: int) -> int:
 
 
 def candidate_groups(firsts: DataFrame, folder: str) -> DataFrame:
-    """(id, component) of the sets that share enough of their first n-grams: firsts(id, n, grams).
+    """(id, component, n) of the sets that share enough of their first n-grams: firsts(id, n, grams).
 
     Each set has a twentieth more first n-grams than one shared one would take, so
     linked sets share at least a twentieth of the smaller one. That leaves out most
@@ -211,18 +212,19 @@ def candidate_groups(firsts: DataFrame, folder: str) -> DataFrame:
     counts = firsts.sparkSession.read.parquet(f"{folder}/shared")
     smallest_partner = F.ceil(F.col("n") * LINK_NUMERATOR / LINK_DENOMINATOR)
     enough = counts.groupBy("id", "n").agg(F.sum("times").alias("times")).filter(
-        F.col("times") >= 1 + F.floor(smallest_partner / EXTRA_SHARE)).select("id")
-    edges = counts.filter("id != least").join(enough, "id").select(F.col("id").alias("a"), F.col("least").alias("b"))
+        F.col("times") >= 1 + F.floor(smallest_partner / EXTRA_SHARE)).select("id", "n")
+    edges = counts.filter("id != least").join(enough.select("id"), "id").select(F.col("id").alias("a"), F.col("least").alias("b"))
     return connected_components(edges).join(enough, "id")
 
 
 def group_links(texts: DataFrame, groups: DataFrame, ranks) -> DataFrame:
     """Links (a, b) between similar texts(id, text) of the same candidate group.
 
-    A group of more than ``BLOCK_SETS`` is cut into blocks by a hash; each pair of
-    its blocks is a task of its own, which sees at most twice as many sets.
+    A group beyond the size of a block is cut into blocks by a hash; each pair of
+    its blocks is a task of its own, which sees about twice as much.
     """
-    blocks = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_SETS).alias("blocks"))
+    blocks = groups.groupBy("component").agg(F.ceil(F.greatest(
+        F.count("*") / BLOCK_SETS, F.sum("n") / BLOCK_NGRAMS)).alias("blocks"))
     own = F.pmod(F.xxhash64("id"), F.col("blocks"))
     pairs = F.transform(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda other: F.struct(
         F.least(own, other).alias("low"), F.greatest(own, other).alias("high")))
