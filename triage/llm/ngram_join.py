@@ -39,7 +39,7 @@ def ngrams(text: str | None, words: int = NGRAM_WORDS) -> np.ndarray:
 
     A text with fewer words is one n-gram of all of them; one without words has none.
     """
-    hashes = np.array([*map(xxhash.xxh3_64_intdigest, (text or "").encode().lower().split())], np.uint64)
+    hashes = np.frombuffer(b"".join(map(xxhash.xxh3_64_digest, (text or "").encode().lower().split())), ">u8").astype(np.uint64)
     if not len(hashes):
         return hashes
     width = min(words, len(hashes))
@@ -47,7 +47,8 @@ def ngrams(text: str | None, words: int = NGRAM_WORDS) -> np.ndarray:
     for i in range(width):
         code = (code ^ hashes[i:i + len(code)]) * MIX
         code ^= code >> np.uint64(29)
-    return np.unique(code >> np.uint64(16))
+    code = np.sort(code >> np.uint64(16))
+    return code[np.append(True, code[1:] != code[:-1])]
 
 
 def needed(size, other):
