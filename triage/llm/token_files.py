@@ -10,29 +10,30 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from triage.llm.columns import per_slice, per_value
+from triage.llm.columns import per_slice
 from triage.session import run_folder
 
 END_ID = 2
 CACHED_WORDS = 1_000_000
-# A full stop or comma between a letter or digit and a space, which the tokenizer always takes by itself.
-PUNCTUATION = re.compile(rb"(?:(?<=[a-z0-9])|(?<=\xc3[\x80-\x96\x98-\xb6\xb8-\xbf]))([.,])(?=\s)")
+JOINED_WORDS = 256
+# A word that ends in a letter or digit and a full stop or comma, which the tokenizer always takes by itself.
+PUNCTUATED = re.compile(rb"(?:[a-z0-9]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])[.,]\Z")
 
 
 def words_of(text: str | None) -> list[bytes]:
-    """The words of a text in a form that fewer different ones share, with the same ids."""
+    """The words of a text, in lower case unless that could hide or make the name of a special token."""
     data = (text or "").encode()
-    if b"<|" not in data:  # the names of special tokens are told from text by their case
-        data = PUNCTUATION.sub(rb" \1", data.lower())
-    return data.split()
+    return (data if b"<|" in data else data.lower()).split()
 
 
 class WordEncoder:
@@ -44,21 +45,36 @@ class WordEncoder:
 
     def __init__(self, tokenizer: Tokenizer, cached: int = CACHED_WORDS):
         self.tokenizer, self.cached = tokenizer, cached
+        # No word without "<|" can hold a special token, so one of them can stand between words.
+        self.gap, special = min(tokenizer.get_added_tokens_decoder().items())
+        self.gap_text = special.content
         self.known: dict[bytes, bytes] = {}
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Ids of each text, with the end id; a null text has the end id only."""
         texts = [words_of(text) for text in texts]
-        new = list({word for words in texts for word in words if word not in self.known})
-        coded = self.tokenizer.encode_batch_fast([word.decode() for word in new], add_special_tokens=False)
-        fresh = {word: np.array(c.ids, np.int32).tobytes() for word, c in zip(new, coded)}
-        if len(self.known) < self.cached:
-            self.known |= fresh
-            fresh = self.known
-        else:
-            fresh = Fallback(fresh, self.known)
+        known = self.known if len(self.known) < self.cached else Fallback({}, self.known)
+        new = {word for words in texts for word in words if word not in self.known}
+        punctuated = {word for word in new if PUNCTUATED.search(word)}
+        parts = (new - punctuated) | {part for word in punctuated for part in (word[:-1], word[-1:])}
+        known.update(self.word_ids([word for word in parts if word not in self.known]))
+        known.update({word: known[word[:-1]] + known[word[-1:]] for word in punctuated})
         end = np.int32(END_ID).tobytes()
-        return [np.frombuffer(b"".join([*map(fresh.__getitem__, words), end]), np.int32) for words in texts]
+        return [np.frombuffer(b"".join([*map(known.__getitem__, words), end]), np.int32) for words in texts]
+
+    def word_ids(self, words: list[bytes]) -> dict[bytes, bytes]:
+        """The ids of each word as bytes, from texts of many words with a special token between them."""
+        found = {}
+        special = [word for word in words if b"<|" in word]
+        plain = [word for word in words if b"<|" not in word]
+        groups = [[word] for word in special] + [plain[at:at + JOINED_WORDS] for at in range(0, len(plain), JOINED_WORDS)]
+        texts = [self.gap_text.join(word.decode() for word in group) for group in groups]
+        for group, coded in zip(groups, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+            ids = np.array(coded.ids, np.int32)
+            ends = np.flatnonzero(ids == self.gap) if len(group) > 1 else np.array([], np.int64)
+            data, bounds = ids.tobytes(), [-4, *(4 * ends).tolist(), 4 * len(ids)]
+            found |= {word: data[start + 4:end] for word, start, end in zip(group, bounds, bounds[1:])}
+        return found
 
 
 class Fallback(dict):
@@ -92,8 +108,10 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema("doc_id long, token_ids array<int>").orc(path)
 
 
-def checksum(ids: list[int] | None) -> int:
-    return zlib.crc32(np.array(ids, "<u4").tobytes())
+def checksums(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """The CRC-32 of each array of ids as little-endian 32-bit integers."""
+    for batch in batches:
+        yield pa.array([zlib.crc32(ids.values.to_numpy().astype("<i4")) for ids in batch], pa.int64())
 
 
 def token_positions(tokens: DataFrame) -> DataFrame:
@@ -104,7 +122,7 @@ def token_positions(tokens: DataFrame) -> DataFrame:
     """
     rows = tokens.select(
         "doc_id", F.input_file_name().alias("file"), F.size("token_ids").cast("long").alias("n_tokens"),
-        per_value(lambda: checksum, "long")("token_ids").alias("ids_crc32"))
+        F.arrow_udf(checksums, "long")("token_ids").alias("ids_crc32"))
     within = W.partitionBy("file").orderBy("doc_id", "ids_crc32").rowsBetween(W.unboundedPreceding, -1)
     files = tokens.groupBy(F.input_file_name().alias("file")).agg(
         F.min("doc_id").alias("first"), F.sum(F.size("token_ids")).alias("total"))
