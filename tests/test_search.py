@@ -16,6 +16,17 @@ def test_search_fits_reach_the_minimum(spark, l1):
     assert found[0] <= _reference_objective(rows, 0, 10.0, l1, 2) * 1.001
 
 
+@pytest.mark.parametrize("l1", [False, True])
+def test_joined_buckets_keep_the_minimum(spark, l1):
+    rows = search.LocalRows(spark.createDataFrame(
+        [([0, 10 * i + 1, 10 * i + 2], [0.5, 0.3, -0.8], [i % 2], i % 3) for i in range(12)],
+        "indices array<int>, values array<double>, y array<int>, fold int"))
+    whole, joined = (minimize(search.LocalObjective(r, np.array([0]), 10.0, l1, 2), 3000, 1e-9)
+                     for r in (rows, rows.merged(l1)))
+    assert len(rows.merged(l1).buckets) == 13
+    assert joined.objective == pytest.approx(whole.objective, rel=1e-3)
+
+
 def test_label_constant_outside_the_fold_is_predicted_as_that(spark):
     df = spark.createDataFrame([([1], [1.0], [1, i % 2], i % 3 if i else 0) for i in range(12)],
                                "indices array<int>, values array<double>, y array<int>, fold int")
