@@ -1,19 +1,19 @@
 import numpy as np
 import pytest
 
-from triage.operators import labels, search
+from triage.operators import labels, local_svm, search
 from tests.test_svm import _problem, _reference_objective
-from triage.operators.svm import minimize, _penalty
 
 
 @pytest.mark.parametrize("l1", [False, True])
-def test_search_fits_reach_the_minimum(spark, l1):
-    df, rows = _problem(spark)
-    objective = search.LocalObjective(search.LocalRows(df), np.array([0]), 10.0, l1, 2)
-    fit = minimize(objective, 3000, search.TOL)
-    loss, _ = objective.loss_grad(fit.weights)
-    found = loss + _penalty(fit.weights, np.array([l1]))
-    assert found[0] <= _reference_objective(rows, 0, 10.0, l1, 2) * 1.001
+@pytest.mark.parametrize("c", [0.1, 10.0])
+def test_search_fits_reach_the_minimum(spark, l1, c):
+    df, data = _problem(spark)
+    rows = search.LocalRows(df)
+    matrix, used = rows.matrix(), rows.fold != 2
+    part = matrix.part(used, np.ones(matrix.shape[1], bool))
+    _, found, converged = local_svm.fit(part, 2.0 * rows.y[used, 0] - 1, c, l1)
+    assert converged and found <= _reference_objective(data, 0, c, l1, 2) * 1.001
 
 
 @pytest.mark.parametrize("l1", [False, True])
@@ -21,17 +21,26 @@ def test_joined_buckets_keep_the_minimum(spark, l1):
     rows = search.LocalRows(spark.createDataFrame(
         [([0, 10 * i + 1, 10 * i + 2], [0.5, 0.3, -0.8], [i % 2], i % 3) for i in range(12)],
         "indices array<int>, values array<double>, y array<int>, fold int"))
-    whole, joined = (minimize(search.LocalObjective(r, np.array([0]), 10.0, l1, 2), 3000, 1e-9)
-                     for r in (rows, rows.merged(l1)))
+    whole, joined = (local_svm.fit(r.matrix(), 2.0 * r.y[:, 0] - 1, 10.0, l1)[1] for r in (rows, rows.merged(l1)))
     assert len(rows.merged(l1).buckets) == 13
-    assert joined.objective == pytest.approx(whole.objective, rel=1e-3)
+    assert joined == pytest.approx(whole, rel=1e-3)
 
 
 def test_label_constant_outside_the_fold_is_predicted_as_that(spark):
     df = spark.createDataFrame([([1], [1.0], [1, i % 2], i % 3 if i else 0) for i in range(12)],
                                "indices array<int>, values array<double>, y array<int>, fold int")
-    found = search.fold_predictions(search.LocalRows(df), 0.1, "l1", 0)
-    assert all((p[:, 0] == 1).all() for p in found.values())
+    found = list(search.label_predictions(search.LocalRows(df), 0, "l1", 0))
+    assert len(found) == 9 and all(predicted.all() for _, _, predicted in found)
+
+
+def test_search_scores_all_candidates_by_fold(spark):
+    rows = [([i % 2], [1.0], [i % 2, int(i % 4 == 0)], i % 5) for i in range(60)]
+    df = spark.createDataFrame(rows, "indices array<int>, values array<double>, y array<int>, fold int")
+    scores = search.search({1: df, 2: df}, ["a", "b"]).toPandas()
+    assert len(scores) == 36 * 5 * 2 * 4
+    # The first label is the feature itself; the second can't be told apart on even rows.
+    best = scores[(scores.metric == "accuracy") & (scores.split == "validation")].groupby("candidate").score.mean()
+    assert 0.5 <= best.max() <= 0.8
 
 
 def test_packed_row_with_a_final_newline_is_rejected(spark):
