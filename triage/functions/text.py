@@ -33,6 +33,11 @@ def tokenize(text: Column) -> Column:
     return tokenize_normalized(normalize(F.coalesce(text, F.lit(""))))
 
 
+def whole_words(text: Column) -> Column:
+    """Maximal runs of ASCII letters and digits and of all non-ASCII characters, so that accented words stay whole."""
+    return F.regexp_extract_all(text, F.lit(r"[A-Za-z0-9\x{80}-\x{10FFFF}]+"), 0)
+
+
 def word_count(text: Column) -> Column:
     return F.size(tokenize(text)).cast("int")
 

@@ -8,6 +8,7 @@ aggregations below reuse that partitioning instead of shuffling again.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -70,12 +71,19 @@ def l2_normalize(counts: DataFrame, key: list[str]) -> DataFrame:
 
 @dataclass
 class Featurizer:
-    """Text to hashed features with fixed settings (lexicon, n-gram range)."""
+    """Text to hashed features with fixed settings.
 
-    lemmatizer: Lemmatizer
+    A ``tokenizer`` maps the column of lower-cased text to an array of tokens. It
+    takes the place of the built-in tokenizer and of the lemmatizer.
+    """
+
+    lemmatizer: Lemmatizer | None
     ngram_max: int = 1
+    tokenizer: Callable[[Column], Column] | None = None
 
     def lemmas(self, df: DataFrame, key: list[str], text_col: str = "message") -> DataFrame:
+        if self.tokenizer:
+            return df.withColumn("lemmas", self.tokenizer(F.lower(F.coalesce(F.col(text_col), F.lit("")))))
         toks = df.withColumn("tokens", text.tokenize(F.col(text_col)))
         return self.lemmatizer.transform(toks, "tokens", "lemmas")
 
