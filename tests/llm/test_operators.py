@@ -84,6 +84,15 @@ def test_repeated_lines_go_and_copies_stay(spark):
     assert all(found[i] == copy for i in range(12, 24)) and found[24] is None and found[25] == ""
 
 
+def test_repeated_lines_go_whatever_share_they_take(spark):
+    rng = random.Random(5)
+    notice = "All rights reserved by the people who wrote this text"
+    texts = [prose(rng, 6) + "\n" + notice for _ in range(12)]
+    found = {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(table(spark, [*texts, texts[3], texts[0]])).collect()}
+    assert found[0] == texts[0] and all(found[i] == texts[i].split("\n")[0] for i in range(1, 12))
+    assert found[12] == found[3] and found[13] == found[0]
+
+
 def test_segments_find_all_pairs_within_the_edits(spark):
     rng, base = random.Random(6), "the quick brown fox jumps over the lazy dog again"
     lines = {base}

@@ -18,7 +18,6 @@ from triage.session import run_folder
 EDITS = 2
 MIN_CHARS = 30
 MIN_REPEATS = 10
-MAX_SHARE = 0.2
 BROADCAST_KEYS = 2_000_000  # 16 MB of keys
 
 
@@ -73,29 +72,41 @@ def repeated_lines(lines: DataFrame, folder: str, edits: int = EDITS, min_repeat
     return family.filter(F.col("copies") >= min_repeats).select("id", "first")
 
 
-def remove_repeated_lines(docs: DataFrame, edits: int = EDITS, min_repeats: int = MIN_REPEATS,
-                          max_share: float = MAX_SHARE) -> DataFrame:
+def whole_copies(docs: DataFrame, folder: str) -> DataFrame:
+    """doc_id of every text that equals one with a smaller doc_id, and the smallest such doc_id as ``original``."""
+    texts = docs.select("doc_id", F.sha2("text", 256).alias("digest"))
+    first = texts.groupBy("digest").agg(F.min("doc_id").alias("original"), F.count("*").alias("copies"))
+    copies = texts.join(first.filter("copies > 1"), "digest").filter("doc_id > original")
+    copies.groupBy("doc_id").agg(F.min("original").alias("original")).write.parquet(f"{folder}/copies")
+    copies = docs.sparkSession.read.parquet(f"{folder}/copies")
+    return F.broadcast(copies) if copies.count() <= BROADCAST_KEYS else copies
+
+
+def remove_repeated_lines(docs: DataFrame, edits: int = EDITS, min_repeats: int = MIN_REPEATS) -> DataFrame:
     """``docs`` without repeated lines in ``text``; all rows and other columns stay.
 
     A line goes if it and its near-equals (up to ``edits`` characters inserted,
     deleted or replaced) stand in at least ``min_repeats`` places and this is not
-    the first of them by doc_id and line. Lines under 30 characters stay. So does
-    every line of a document that would lose more than ``max_share`` of its
-    characters: that is a copy, to be judged as a whole by document-level
-    deduplication. A null text stays null. Of rows with the same doc_id, each is cut
-    by its own lines only if their texts are equal.
+    the first of them by doc_id and line. Lines under 30 characters stay. Documents
+    with equal texts count as one and lose the same lines, so they stay equal, to be
+    judged as a whole by document-level deduplication. A null text stays null. Of rows
+    with the same doc_id, each is cut by its own lines only if their texts are equal.
     """
     spark, folder = docs.sparkSession, run_folder(docs.sparkSession, "lines")
-    lines = text_lines(docs)
+    copies = whole_copies(docs, folder)
+    lines = text_lines(docs.join(copies, "doc_id", "left_anti"))
     repeated_lines(lines, folder, edits, min_repeats).write.parquet(f"{folder}/repeated")
     repeated = spark.read.parquet(f"{folder}/repeated")
-    gone = (lines.select("doc_id", "line_no", "id", F.length("line").alias("size")).join(repeated, "id")
+    gone = (lines.select("doc_id", "line_no", "id").join(repeated, "id")
             .filter(F.struct("doc_id", "line_no") > F.col("first"))
-            .groupBy("doc_id").agg(F.collect_set("line_no").alias("gone"), F.sum("size").alias("lost")))
+            .groupBy("doc_id").agg(F.collect_set("line_no").alias("gone")))
+    gone.write.parquet(f"{folder}/gone")
+    gone = spark.read.parquet(f"{folder}/gone")
+    gone = gone.unionByName(gone.withColumnRenamed("doc_id", "original").join(copies, "original").select("doc_id", "gone"))
     rows = docs.select("doc_id", F.struct(*docs.columns).alias("doc")).join(gone, "doc_id", "left")
     text = F.col("doc.text")
     kept = F.filter(F.split(text, "\n", -1), lambda line, at: ~F.array_contains("gone", at))
-    cut = F.when(F.col("lost") <= max_share * F.length(text), F.array_join(kept, "\n")).otherwise(text)
+    cut = F.when(F.col("gone").isNotNull(), F.array_join(kept, "\n")).otherwise(text)
     return rows.select(F.col("doc").withField("text", cut).alias("doc")).select("doc.*")
 
 
