@@ -93,6 +93,14 @@ def test_repeated_lines_go_whatever_share_they_take(spark):
     assert found[12] == found[3] and found[13] == found[0]
 
 
+def test_short_repeated_lines_go_if_they_are_equal(spark):
+    rng = random.Random(8)
+    texts = [f"{prose(rng, 20)}\n\nAll rights reserved.\nPart {i}" for i in range(12)]
+    found = {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(table(spark, texts)).collect()}
+    assert found[0] == texts[0]
+    assert all(found[i] == texts[i].replace("All rights reserved.\n", "") for i in range(1, 12))
+
+
 def test_segments_find_all_pairs_within_the_edits(spark):
     rng, base = random.Random(6), "the quick brown fox jumps over the lazy dog again"
     lines = {base}

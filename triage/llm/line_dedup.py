@@ -5,7 +5,9 @@ into one segment more than the edits allowed, so at least one segment of it stan
 unchanged in any near-equal line, at a place that their lengths narrow down. Lines
 are therefore indexed by their segments and by the substrings that may equal a
 segment of a line up to ``EDITS`` characters shorter; lines that share a key are
-compared by their edit distance. All of it is built-in column functions.
+compared by their edit distance. Lines under ``MIN_CHARS``, which two edits can turn
+into quite different ones, repeat only if they are equal. All of it is built-in column
+functions.
 """
 
 from __future__ import annotations
@@ -21,10 +23,10 @@ MIN_REPEATS = 10
 BROADCAST_KEYS = 2_000_000  # 16 MB of keys
 
 
-def text_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
-    """A row per line of at least ``min_chars``: doc_id, line_no from 0, line and its 64-bit hash ``id``."""
+def text_lines(docs: DataFrame) -> DataFrame:
+    """A row per line that isn't blank: doc_id, line_no from 0, line and its 64-bit hash ``id``."""
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n", -1)).alias("line_no", "line"))
-    return lines.filter(F.length("line") >= min_chars).withColumn("id", F.xxhash64("line"))
+    return lines.filter(F.trim("line") != "").withColumn("id", F.xxhash64("line"))
 
 
 def segment_keys(line: Column, edits: int = EDITS) -> Column:
@@ -63,10 +65,14 @@ def near_equal(lines: DataFrame, folder: str, edits: int = EDITS) -> DataFrame:
 
 
 def repeated_lines(lines: DataFrame, folder: str, edits: int = EDITS, min_repeats: int = MIN_REPEATS) -> DataFrame:
-    """Lines that stand at least ``min_repeats`` times, near-equal ones included: id, and the first place."""
+    """Lines that stand at least ``min_repeats`` times: id, and the first place.
+
+    Near-equal lines are included for those of at least ``MIN_CHARS``.
+    """
     place = F.struct("doc_id", "line_no")
     counted = lines.groupBy("id").agg(F.min(place).alias("first"), F.count("*").alias("copies"))
-    near = near_equal(lines, folder, edits).join(counted.withColumnRenamed("id", "other"), "other")
+    near = near_equal(lines.filter(F.length("line") >= MIN_CHARS), folder, edits)
+    near = near.join(counted.withColumnRenamed("id", "other"), "other")
     family = counted.unionByName(near.select("id", "first", "copies")).groupBy("id").agg(
         F.min("first").alias("first"), F.sum("copies").alias("copies"))
     return family.filter(F.col("copies") >= min_repeats).select("id", "first")
@@ -87,10 +93,11 @@ def remove_repeated_lines(docs: DataFrame, edits: int = EDITS, min_repeats: int
 
     A line goes if it and its near-equals (up to ``edits`` characters inserted,
     deleted or replaced) stand in at least ``min_repeats`` places and this is not
-    the first of them by doc_id and line. Lines under 30 characters stay. Documents
-    with equal texts count as one and lose the same lines, so they stay equal, to be
-    judged as a whole by document-level deduplication. A null text stays null. Of rows
-    with the same doc_id, each is cut by its own lines only if their texts are equal.
+    the first of them by doc_id and line. Lines under 30 characters have no near-equals,
+    and blank lines, which part paragraphs, stay. Documents with equal texts count as one
+    and lose the same lines, so they stay equal, to be judged as a whole by document-level
+    deduplication. A null text stays null. Of rows with the same doc_id, each is cut by
+    its own lines only if their texts are equal.
     """
     spark, folder = docs.sparkSession, run_folder(docs.sparkSession, "lines")
     copies = whole_copies(docs, folder)
