@@ -9,6 +9,7 @@ import numpy as np
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from triage.llm import (
     byte_bpe, decontamination, line_dedup, quality_cascade, repeated_windows, text_models, token_files, warc_bundles)
 from triage.session import run_folder
@@ -101,6 +102,24 @@ def test_short_repeated_lines_go_if_they_are_equal(spark):
     assert all(found[i] == texts[i].replace("All rights reserved.\n", "") for i in range(1, 12))
 
 
+def test_long_lines_go_from_the_second_place_on(spark):
+    rng = random.Random(9)
+    line = prose(rng, 60)
+    texts = [f"{prose(rng, 20)}\n{shared}\nThe end." for shared in (line, line + "!", prose(rng, 60))]
+    found = {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(table(spark, texts)).collect()}
+    assert found == {0: texts[0], 1: texts[1].replace(line + "!\n", ""), 2: texts[2]}
+
+
+def test_near_copies_go_as_a_whole_though_their_lines_are_cut(spark):
+    rng = random.Random(10)
+    lines = [prose(rng, 20) for _ in range(10)]
+    near = [*lines[:9], " ".join(["other", "words", *lines[9].split()[2:]])]
+    docs = table(spark, ["\n".join(lines), "\n".join(near), prose(rng, 90)])
+    cut = corpus_pipeline.remove_boilerplate(spark, docs, "")
+    assert {r.doc_id: r.text for r in cut.collect()}[1] == near[9]
+    assert {r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, cut, "").collect()} == {0, 2}
+
+
 def test_segments_find_all_pairs_within_the_edits(spark):
     rng, base = random.Random(6), "the quick brown fox jumps over the lazy dog again"
     lines = {base}

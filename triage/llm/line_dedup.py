@@ -1,4 +1,4 @@
-"""Removal of boilerplate: lines that stand, almost unchanged, in many places.
+"""Removal of lines that stand, almost unchanged, in several places.
 
 Near-equal lines are found by an edit-distance join over segments. A line is cut
 into one segment more than the edits allowed, so at least one segment of it stands
@@ -19,7 +19,7 @@ from triage.session import run_folder
 
 EDITS = 2
 MIN_CHARS = 30
-MIN_REPEATS = 10
+SHORT_REPEATS = 10  # short lines may repeat by chance; longer ones repeat from the second place on
 BROADCAST_KEYS = 2_000_000  # 16 MB of keys
 
 
@@ -64,18 +64,20 @@ def near_equal(lines: DataFrame, folder: str, edits: int = EDITS) -> DataFrame:
         F.col("other").alias("id"), F.col("id").alias("other")))).alias("pair")).select("pair.*")
 
 
-def repeated_lines(lines: DataFrame, folder: str, edits: int = EDITS, min_repeats: int = MIN_REPEATS) -> DataFrame:
-    """Lines that stand at least ``min_repeats`` times: id, and the first place.
+def repeated_lines(lines: DataFrame, folder: str, edits: int = EDITS, short_repeats: int = SHORT_REPEATS) -> DataFrame:
+    """Lines that stand in several places: id, and the first place.
 
-    Near-equal lines are included for those of at least ``MIN_CHARS``.
+    Several are two for lines of at least ``MIN_CHARS``, near-equal ones included, and
+    ``short_repeats`` for shorter ones.
     """
     place = F.struct("doc_id", "line_no")
-    counted = lines.groupBy("id").agg(F.min(place).alias("first"), F.count("*").alias("copies"))
+    counted = lines.groupBy("id").agg(
+        F.min(place).alias("first"), F.count("*").alias("copies"), F.max(F.length("line")).alias("size"))
     near = near_equal(lines.filter(F.length("line") >= MIN_CHARS), folder, edits)
     near = near.join(counted.withColumnRenamed("id", "other"), "other")
-    family = counted.unionByName(near.select("id", "first", "copies")).groupBy("id").agg(
-        F.min("first").alias("first"), F.sum("copies").alias("copies"))
-    return family.filter(F.col("copies") >= min_repeats).select("id", "first")
+    family = counted.unionByName(near.select("id", "first", "copies", "size")).groupBy("id").agg(
+        F.min("first").alias("first"), F.sum("copies").alias("copies"), F.max("size").alias("size"))
+    return family.filter(F.col("copies") >= F.when(F.col("size") < MIN_CHARS, short_repeats).otherwise(2)).select("id", "first")
 
 
 def whole_copies(docs: DataFrame, folder: str) -> DataFrame:
@@ -88,13 +90,13 @@ def whole_copies(docs: DataFrame, folder: str) -> DataFrame:
     return F.broadcast(copies) if copies.count() <= BROADCAST_KEYS else copies
 
 
-def remove_repeated_lines(docs: DataFrame, edits: int = EDITS, min_repeats: int = MIN_REPEATS) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, edits: int = EDITS, short_repeats: int = SHORT_REPEATS) -> DataFrame:
     """``docs`` without repeated lines in ``text``; all rows and other columns stay.
 
     A line goes if it and its near-equals (up to ``edits`` characters inserted,
-    deleted or replaced) stand in at least ``min_repeats`` places and this is not
-    the first of them by doc_id and line. Lines under 30 characters have no near-equals,
-    and blank lines, which part paragraphs, stay. Documents with equal texts count as one
+    deleted or replaced) stand in more than one place and this is not the first of them
+    by doc_id and line. Lines under 30 characters have no near-equals and go only if they
+    stand in at least ``short_repeats`` places; blank lines, which part paragraphs, stay. Documents with equal texts count as one
     and lose the same lines, so they stay equal, to be judged as a whole by document-level
     deduplication. A null text stays null. Of rows with the same doc_id, each is cut by
     its own lines only if their texts are equal.
@@ -102,7 +104,7 @@ def remove_repeated_lines(docs: DataFrame, edits: int = EDITS, min_repeats: int
     spark, folder = docs.sparkSession, run_folder(docs.sparkSession, "lines")
     copies = whole_copies(docs, folder)
     lines = text_lines(docs.join(copies, "doc_id", "left_anti"))
-    repeated_lines(lines, folder, edits, min_repeats).write.parquet(f"{folder}/repeated")
+    repeated_lines(lines, folder, edits, short_repeats).write.parquet(f"{folder}/repeated")
     repeated = spark.read.parquet(f"{folder}/repeated")
     gone = (lines.select("doc_id", "line_no", "id").join(repeated, "id")
             .filter(F.struct("doc_id", "line_no") > F.col("first"))
@@ -118,5 +120,5 @@ def remove_repeated_lines(docs: DataFrame, edits: int = EDITS, min_repeats: int
 
 
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents without the boilerplate lines they share with many others."""
+    """All documents without the lines that stand earlier."""
     return remove_repeated_lines(spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text"))

@@ -275,9 +275,9 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     return rows.select("doc_id", "n_shingles", F.coalesce("component", "first").alias("component_id"))
 
 
-def keep_one_per_group(docs: DataFrame) -> DataFrame:
-    """The document with the smallest doc_id of each group of near duplicates, columns unchanged."""
-    others = near_duplicate_groups(docs).filter("doc_id != component_id").select("doc_id")
+def keep_one_per_group(docs: DataFrame, text: str = "text") -> DataFrame:
+    """The document with the smallest doc_id of each group of near duplicates by ``text``, columns unchanged."""
+    others = near_duplicate_groups(docs.select("doc_id", F.col(text).alias("text"))).filter("doc_id != component_id").select("doc_id")
     return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
 
 
