@@ -29,8 +29,31 @@ def test_joined_buckets_keep_the_minimum(spark, l1):
 def test_label_constant_outside_the_fold_is_predicted_as_that(spark):
     df = spark.createDataFrame([([1], [1.0], [1, i % 2], i % 3 if i else 0) for i in range(12)],
                                "indices array<int>, values array<double>, y array<int>, fold int")
-    found = list(search.label_predictions(search.LocalRows(df), 0, "l1", 0))
-    assert len(found) == 9 and all(predicted.all() for _, _, predicted in found)
+    rows = search.LocalRows(df)
+    found = list(search.label_fits(rows, 0, "l1", 0))
+    assert len(found) == 9 and all((rows.matrix().times(weights) > 0).all() for _, _, weights in found)
+
+
+@pytest.mark.parametrize("l1", [False, True])
+def test_weights_of_joined_buckets_give_the_same_margins(spark, l1):
+    rows = search.LocalRows(spark.createDataFrame(
+        [([0, 10 * i + 1, 10 * i + 2, 10 * i + 3], [0.5, 0.3, -0.8, 0.8], [i % 2], i % 3) for i in range(12)],
+        "indices array<int>, values array<double>, y array<int>, fold int"))
+    merged = rows.merged(l1)
+    weights, _, _ = local_svm.fit(merged.matrix(), 2.0 * rows.y[:, 0] - 1, 10.0, l1)
+    spread = np.append(weights[merged.source] * merged.factor, weights[-1])
+    assert rows.matrix().times(spread) == pytest.approx(merged.matrix().times(weights))
+    assert local_svm.penalty(spread, l1) == pytest.approx(local_svm.penalty(weights, l1))
+
+
+def test_candidates_are_scored_on_rows_that_no_fit_saw(spark):
+    rows = [([i % 2], [1.0], [i % 2, int(i % 4 == 0)], i % 5) for i in range(200)]
+    df = spark.createDataFrame(rows, "indices array<int>, values array<double>, y array<int>, fold int")
+    counts = search.candidate_counts({1: df}, ["a", "b"], max_rows=60).toPandas()
+    assert len(counts) == 18 * 5 * 2 * 2
+    assert set(counts[counts.split == "validation"].rows) == {40} and set(counts[counts.split == "train"].rows) == {160}
+    first = counts[(counts.category == "a") & (counts.c == 10)]
+    assert (first.fp + first.fn == 0).all() and (first.tp + first.tn == first.rows).all()
 
 
 def test_search_scores_all_candidates_by_fold(spark):
