@@ -1,15 +1,16 @@
-"""Exact removal of long repeated byte strings by a depth-limited radix sort.
+"""Removal of long repeated byte strings, found by the hashes of windows.
 
-Only windows of ``WINDOW`` bytes matter, so suffixes are ordered no further than
-that. Sorting each of them would shuffle a multiple of the corpus; instead windows
+Only windows of ``WINDOW`` bytes matter, so suffixes aren't ordered. Shuffling each of them would shuffle a multiple of the corpus; instead windows
 are dealt out by one digit after another, and only those that still share all digits
 go on:
 
 1. the least 24-byte string inside a window, by the order of hashes. Adjacent windows mostly
-   have the same one, so a whole run of windows is one row. Runs that equal an earlier
-   run byte for byte are repeats throughout; runs whose digit nothing shares are done.
-2. all bytes of the window, for the first of each kind of run. Equal groups are
-   exactly the repeated windows; all but the earliest of a group are removed.
+   have the same one, so a whole run of windows is one row. Runs with the hash of an earlier
+   run are repeats throughout; runs whose digit nothing shares are done.
+2. a 64-bit hash of the window's bytes, for the first of each kind of run. Windows with
+   equal hashes are taken as equal; all but the earliest of a group are removed.
+
+Bytes are not compared, so two different windows with the same hash would count as a repeat.
 """
 
 from __future__ import annotations
