@@ -1,8 +1,8 @@
 """Removal of long repeated byte strings, found by the hashes of windows.
 
-Only windows of ``WINDOW`` bytes matter, so suffixes aren't ordered. Shuffling each of them would shuffle a multiple of the corpus; instead windows
-are dealt out by one digit after another, and only those that still share all digits
-go on:
+Only windows of ``WINDOW`` bytes matter, so suffixes aren't ordered. Shuffling each
+window would move a multiple of the corpus; instead windows are dealt out by one digit
+after another, and only those that still share all digits go on:
 
 1. the least 24-byte string inside a window, by the order of hashes. Adjacent windows mostly
    have the same one, so a whole run of windows is one row. Runs with the hash of an earlier
