@@ -57,12 +57,18 @@ def test_histogram_stream_counts_distinct(spark):
     assert got == {"0-9": 1, "10-19": 1, "20-29": 0, "30-39": 0, "40-49": 0, "50+": 0}
 
 
-def test_repeated_weight_rows_count_once(spark):
-    from triage.operators import scoring
-    feats = spark.createDataFrame([(1, 5, 1.0)], "k long, idx int, value double")
-    rows = spark.createDataFrame([(1,)], "k long")
-    # Made-up weights with an exact copy of one row.
-    w = spark.createDataFrame([("a", 5, 0.5), ("a", 5, 0.5), ("a", INTERCEPT, -0.75)],
-                              "category string, idx int, weight double")
-    got = scoring.label_scores(feats, rows, ["k"], w).first()
-    assert got.score == -0.25
+def test_timeline_counts_late_and_repeated_arrivals_once(spark):
+    root = tempfile.mkdtemp(prefix="timeline-")
+    _model(spark).save(os.path.join(root, "model"))
+    args = (spark, os.path.join(root, "src"), os.path.join(root, "model"), os.path.join(root, "sink"), os.path.join(root, "ckpt"))
+    received, early = datetime.datetime(2026, 3, 2, 10, 5), datetime.datetime(2026, 3, 1, 9, 59)
+    # Made-up deliveries: the second one, after a restart, repeats an arrival and brings a late one.
+    for name, rows in [("a", [(1, None, "Floods"), (2, early, "quiet")]), ("b", [(1, None, "Floods"), (3, early, "flood")])]:
+        df = spark.createDataFrame([(i, received, sent, "sms", text) for i, sent, text in rows], S.schemas.ARRIVALS)
+        df.coalesce(1).write.parquet(os.path.join(root, "src", name))
+        query = S.needs_timeline_stream(*args)
+        query.awaitTermination()
+        assert "rocksdb" in query.lastProgress.json.lower()
+    got = {(r.hour.isoformat(), r.category): r["count"] for r in S.read_timeline(spark, args[3]).collect()}
+    early, late = "2026-03-01T09:00:00", "2026-03-02T10:00:00"
+    assert got == {(early, "fire"): 2, (early, "flood"): 1, (late, "fire"): 1, (late, "flood"): 1}

@@ -8,6 +8,8 @@ byte length and every group runs the 4-byte block loop over all its terms.
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column
@@ -84,52 +86,29 @@ def murmur3_32(terms, seed: int = 0) -> np.ndarray:
     return out
 
 
-@F.pandas_udf(T.IntegerType())
-def _murmur3_udf(terms: pd.Series) -> pd.Series:
-    return pd.Series(murmur3_32(terms.tolist()), dtype="int32")
-
-
-def murmur3(term: Column) -> Column:
-    """Column of the signed MurmurHash3 (seed 0) of a string column."""
-    return _murmur3_udf(term)
-
-
-def bucket(h: Column, n_features: int = N_FEATURES) -> Column:
-    """abs(h) mod n_features, computed in 64 bits so that -2^31 is safe."""
-    return F.pmod(F.abs(h.cast("long")), F.lit(n_features)).cast("int")
-
-
-def sign(h: Column) -> Column:
-    """+1 for a non-negative hash, -1 otherwise."""
-    return F.when(h >= 0, F.lit(1.0)).otherwise(F.lit(-1.0))
-
-
 COUNTS_TYPE = T.StructType([
     T.StructField("indices", T.ArrayType(T.IntegerType())),
     T.StructField("values", T.ArrayType(T.DoubleType())),
 ])
 
 
-def signed_counts(term_lists, n_features: int = N_FEATURES) -> list[tuple[list, list]]:
-    """Per list of terms, buckets (ascending) and signed counts, zero sums dropped."""
+def count_arrays(term_lists, n_features: int = N_FEATURES) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row number, bucket and signed count of every non-zero bucket, by row and then bucket."""
     lengths = np.fromiter((len(t) for t in term_lists), dtype=np.int64, count=len(term_lists))
     flat = [t for terms in term_lists for t in terms]
     h = murmur3_32(flat).astype(np.int64)
-    idx = np.abs(h) % n_features
-    sgn = np.where(h >= 0, 1.0, -1.0)
-    row = np.repeat(np.arange(len(term_lists), dtype=np.int64), lengths)
-    key = row * n_features + idx
-    order = np.argsort(key, kind="stable")
-    key, sgn = key[order], sgn[order]
-    uniq, start = np.unique(key, return_index=True)
-    sums = np.add.reduceat(sgn, start) if len(start) else np.zeros(0)
-    keep = sums != 0
-    uniq, sums = uniq[keep], sums[keep]
-    rows = uniq // n_features
-    buckets = (uniq % n_features).astype(np.int32)
+    key = np.repeat(np.arange(len(term_lists), dtype=np.int64), lengths) * n_features + np.abs(h) % n_features
+    uniq, place = np.unique(key, return_inverse=True)
+    sums = np.bincount(place, weights=np.where(h >= 0, 1.0, -1.0), minlength=len(uniq))
+    uniq, sums = uniq[sums != 0], sums[sums != 0]
+    return uniq // n_features, uniq % n_features, sums
+
+
+def signed_counts(term_lists, n_features: int = N_FEATURES) -> list[tuple[list, list]]:
+    """Per list of terms, buckets (ascending) and signed counts, zero sums dropped."""
+    rows, buckets, sums = count_arrays(term_lists, n_features)
     bounds = np.searchsorted(rows, np.arange(len(term_lists) + 1))
-    return [(buckets[bounds[i]:bounds[i + 1]].tolist(), sums[bounds[i]:bounds[i + 1]].tolist())
-            for i in range(len(term_lists))]
+    return [(buckets[start:end].tolist(), sums[start:end].tolist()) for start, end in zip(bounds, bounds[1:])]
 
 
 @F.pandas_udf(COUNTS_TYPE)
@@ -146,3 +125,35 @@ def hashed_term_counts(terms: Column) -> Column:
     the buckets come from the signed MurmurHash3 above.
     """
     return _signed_counts_udf(terms)
+
+
+TERM_VALUES_TYPE = T.ArrayType(T.StructType([
+    T.StructField("term", T.StringType()),
+    T.StructField("idx", T.IntegerType()),
+    T.StructField("value", T.DoubleType()),
+]))
+
+
+@F.pandas_udf(TERM_VALUES_TYPE)
+def _term_values_udf(terms: pd.Series) -> pd.Series:
+    lists = [Counter(t) for t in terms]
+    h = murmur3_32([term for counts in lists for term in counts]).astype(np.int64)
+    idx, sign = np.abs(h) % N_FEATURES, np.where(h >= 0, 1.0, -1.0)
+    out, at = [], 0
+    for counts in lists:
+        buckets = idx[at:at + len(counts)]
+        values = sign[at:at + len(counts)] * np.fromiter(counts.values(), np.float64, len(counts))
+        at += len(counts)
+        _, place = np.unique(buckets, return_inverse=True)
+        length = np.linalg.norm(np.bincount(place, values))
+        out.append([{"term": t, "idx": b, "value": v / length}
+                    for t, b, v in zip(counts, buckets.tolist(), values.tolist())] if length else [])
+    return pd.Series(out)
+
+
+def term_values(terms: Column) -> Column:
+    """Each distinct term with its bucket and its part of that bucket's value in the unit-length vector.
+
+    Terms that share a bucket are listed apart. Where all buckets cancel out, there is no vector and no term.
+    """
+    return _term_values_udf(terms)

@@ -1,60 +1,113 @@
 """Scoring messages with a linear multi-label model held as a weights table.
 
-A model is a table of (category, idx, weight) rows, idx -1 being the
-intercept, plus the ordered label names. Scores are a join of long-form
-features to the weights on the bucket, summed per row and label. The weights
-are broadcast only when their row count is within a checked bound; otherwise
-the join shuffles on the bucket.
+A model is a table of (category, idx, weight) rows, idx -1 being the intercept, plus
+the ordered label names. Its weights are broadcast as a sparse matrix and applied in the
+Arrow step that hashes a message's terms, so that scoring keeps every row where it is. The
+matrix is used only within a checked row count. A larger model is joined to the features
+of each distinct message instead.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from triage.operators.features import with_intercept
+from triage.functions import murmur
+from triage.operators.features import INTERCEPT, Featurizer, with_intercept
+
+MAX_BROADCAST_WEIGHTS = 5_000_000
+ROWS_AT_ONCE = 1024
+
+
+@dataclass
+class WeightMatrix:
+    """Weights by bucket: those of ``buckets[i]`` stand from ``starts[i]`` to ``starts[i + 1]``."""
+
+    buckets: np.ndarray
+    starts: np.ndarray
+    label: np.ndarray
+    weight: np.ndarray
+    intercept: np.ndarray
+
+    @classmethod
+    def from_rows(cls, rows: pd.DataFrame, names: list[str]) -> "WeightMatrix":
+        place = {name: i for i, name in enumerate(names)}
+        rows = rows[rows["category"].isin(place)].sort_values("idx", kind="stable")
+        label = rows["category"].map(place).to_numpy(np.int64)
+        idx, weight = rows["idx"].to_numpy(np.int64), rows["weight"].to_numpy(np.float64)
+        intercept = np.zeros(len(names))
+        intercept[label[idx == INTERCEPT]] = weight[idx == INTERCEPT]
+        idx, label, weight = (values[idx != INTERCEPT] for values in (idx, label, weight))
+        buckets, starts = np.unique(idx, return_index=True)
+        return cls(buckets, np.append(starts, len(idx)), label, weight, intercept)
+
+    def scores(self, term_lists) -> np.ndarray:
+        """The score of every list of terms (rows) for every label (columns)."""
+        n, k = len(term_lists), len(self.intercept)
+        rows, buckets, counts = murmur.count_arrays(term_lists)
+        lengths = np.sqrt(np.bincount(rows, counts * counts, n))
+        place = np.searchsorted(self.buckets, buckets)
+        known = np.isin(buckets, self.buckets)
+        rows, place, values = rows[known], place[known], (counts / lengths[rows])[known]
+        first, each = self.starts[place], self.starts[place + 1] - self.starts[place]
+        # Positions of all weights of each bucket, one bucket after the other.
+        pick = np.arange(each.sum()) + np.repeat(first - np.cumsum(each) + each, each)
+        sums = np.bincount(np.repeat(rows * k, each) + self.label[pick], np.repeat(values, each) * self.weight[pick], n * k)
+        return sums.reshape(n, k) + self.intercept
 
-BROADCAST_WEIGHT_ROWS = 5_000_000
 
+def unique_weights(weights: DataFrame) -> DataFrame:
+    """The weights without exact copies of rows, which count once."""
+    return weights.select("category", "idx", "weight").dropDuplicates(["category", "idx"])
 
-def sized_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows."""
-    return F.broadcast(df) if df.count() <= max_rows else df
+
+def score_terms(weights: DataFrame, names: list[str]):
+    """A column function from a message's terms to its scores, one per label name."""
+    matrix = weights.sparkSession.sparkContext.broadcast(WeightMatrix.from_rows(unique_weights(weights).toPandas(), names))
+
+    @F.pandas_udf("array<double>")
+    def scores(terms: pd.Series) -> pd.Series:
+        parts = [matrix.value.scores(terms.iloc[at:at + ROWS_AT_ONCE].tolist()) for at in range(0, len(terms), ROWS_AT_ONCE)]
+        return pd.Series([row for part in parts for row in part])
+
+    return scores
+
+
+def with_scores(df: DataFrame, featurizer: Featurizer, weights: DataFrame, names: list[str], text_col: str = "message",
+                max_broadcast: int = MAX_BROADCAST_WEIGHTS) -> DataFrame:
+    """Add ``scores``, one per label name in order; a label without weights scores 0.
+
+    Null text counts as empty and is decided by the intercepts.
+    """
+    if weights.limit(max_broadcast + 1).count() <= max_broadcast:
+        scores = score_terms(weights, names)
+        return featurizer.terms(df, [], text_col).withColumn("scores", scores("terms")).select(*df.columns, "scores")
+    texts = df.select(F.coalesce(text_col, F.lit("")).alias("_text")).distinct()
+    found = label_scores(featurizer.features(texts, ["_text"], "_text"), texts, ["_text"], weights)
+    by_label = found.groupBy("_text").agg(F.map_from_entries(F.collect_list(F.struct("category", "score"))).alias("_s"))
+    joined = df.withColumn("_text", F.coalesce(text_col, F.lit(""))).join(by_label, "_text", "left")
+    scores = F.array(*[F.coalesce(F.try_element_at("_s", F.lit(name)), F.lit(0.0)) for name in names])
+    return joined.withColumn("scores", scores).select(*df.columns, "scores")
 
 
-def label_scores(features: DataFrame, rows: DataFrame, key: list[str], weights: DataFrame,
-                 max_broadcast_rows: int = BROADCAST_WEIGHT_ROWS) -> DataFrame:
-    """key..., category, score for every label that has weights."""
-    feats = with_intercept(features, rows, key)
-    # A weights table may repeat a (category, idx) row as an exact copy; count it once.
-    unique = weights.select("category", "idx", "weight").dropDuplicates(["category", "idx"])
-    w = sized_broadcast(unique, max_broadcast_rows)
-    joined = feats.join(w, "idx", "inner")
-    return joined.groupBy(*key, "category").agg(
-        F.sum(F.col("value") * F.col("weight")).alias("score"))
+def label_scores(features: DataFrame, rows: DataFrame, key: list[str], weights: DataFrame) -> DataFrame:
+    """key..., category, score for every label that has weights, by a join on the bucket."""
+    joined = with_intercept(features, rows, key).join(unique_weights(weights), "idx")
+    return joined.groupBy(*key, "category").agg(F.sum(F.col("value") * F.col("weight")).alias("score"))
 
 
-def prediction_arrays(rows: DataFrame, scores: DataFrame, key: list[str], names: list[str],
-                      constants: dict[str, int] | None = None) -> DataFrame:
-    """key..., predictions: one 0/1 per name in order (1 when score > 0).
+def predictions(scores: Column, names: list[str], constants: dict[str, int] | None = None) -> Column:
+    """One 0/1 per name in order: 1 when its score is above 0.
 
-    A label without weights scores 0 and gets 0, unless ``constants`` gives
-    it a fixed value (a label that was constant when the model was fitted).
+    ``constants`` gives a fixed value to labels that were constant when the model was fitted.
     """
     constants = constants or {}
-    per_key = scores.groupBy(*key).agg(
-        F.map_from_entries(F.collect_list(F.struct("category", "score"))).alias("_s"))
-    r, s = rows.alias("_r"), per_key.alias("_k")
-    cond = [F.col(f"_r.{k}").eqNullSafe(F.col(f"_k.{k}")) for k in key]
-    joined = r.join(s, cond, "left").select(*[F.col(f"_r.{k}").alias(k) for k in key], "_k._s")
-    preds = []
-    for n in names:
-        if n in constants:
-            preds.append(F.lit(int(constants[n])))
-        else:
-            s = F.coalesce(F.col("_s")[n], F.lit(0.0))
-            preds.append(F.when(s > 0, F.lit(1)).otherwise(F.lit(0)))
-    return joined.select(*key, F.array(*preds).alias("predictions"))
+    return F.array(*[F.lit(int(constants[name])) if name in constants else (F.get(scores, i) > 0).cast("int")
+                     for i, name in enumerate(names)])
 
 
 def long_predictions(arrays: DataFrame, key: list[str], names: list[str]) -> DataFrame:
@@ -64,10 +117,8 @@ def long_predictions(arrays: DataFrame, key: list[str], names: list[str]) -> Dat
     return arrays.select(*key, F.inline(named)).select(*key, "category", "predicted")
 
 
-def positive_labels(arrays: DataFrame, key: list[str], names: list[str],
-                    display=None) -> DataFrame:
-    """key..., labels: the names predicted 1, in name order (display-mapped)."""
+def positive_labels(predicted: Column, names: list[str], display=None) -> Column:
+    """The names predicted 1, in name order (display-mapped), from a prediction array."""
     shown = [display(F.lit(n)) if display else F.lit(n) for n in names]
-    pairs = F.arrays_zip(F.array(*shown).alias("n"), F.col("predictions").alias("p"))
-    picked = F.transform(F.filter(pairs, lambda x: x["p"] == 1), lambda x: x["n"])
-    return arrays.select(*key, picked.alias("labels"))
+    pairs = F.arrays_zip(F.array(*shown).alias("n"), predicted.alias("p"))
+    return F.transform(F.filter(pairs, lambda x: x["p"] == 1), lambda x: x["n"])

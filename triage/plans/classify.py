@@ -14,12 +14,14 @@ from triage.functions.display import display_name
 from triage.operators import metrics as M
 from triage.operators import scoring
 from triage.operators.profile import kept_labels
-from triage.plans.prepare import clean_rows, names_of
+from triage.plans.prepare import clean_rows, names_of, stored_clean_rows
 from triage.session import run_folder
 from triage.sources import raw
 from triage.sources.model_store import LinearTextModel
 
 KEY = ["id", "message"]
+# A stream reads folders or patterns. This one matches just that name, be it a file or a folder.
+ARRIVAL_FILES = "arrivals.parque[t]"
 
 
 def given_model(spark: SparkSession, data_dir: str, names: list[str] | None = None
@@ -42,14 +44,14 @@ def distinct_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     labelled, names = clean_rows(spark, data_dir)
     model = given_model(spark, data_dir, names)
-    return model.predict(labelled.select(*KEY).distinct(), KEY)
+    return model.predict(labelled.select(*KEY).distinct())
 
 
 def _arrival_arrays(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
     names = names_of(spark, data_dir)
     model = given_model(spark, data_dir, names)
     arrivals = distinct_arrivals(spark, data_dir).select("arrival_id", "message")
-    return model.predict(arrivals, ["arrival_id"]), names
+    return model.predict(arrivals), names
 
 
 def classify_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +61,7 @@ def classify_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def positive_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     arrays, names = _arrival_arrays(spark, data_dir)
-    return scoring.positive_labels(arrays, ["arrival_id"], names)
+    return arrays.select("arrival_id", scoring.positive_labels(F.col("predictions"), names).alias("labels"))
 
 
 def predicted_label_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,10 +87,8 @@ def classify(spark: SparkSession, model_path: str, arrivals: DataFrame, output:
     """
     model = LinearTextModel.load(spark, model_path)
     unique = arrivals.dropDuplicates(["arrival_id"]).select("arrival_id", "message")
-    arrays = model.predict(unique, ["arrival_id"])
-    labels = scoring.positive_labels(arrays, ["arrival_id"], model.names, display_name)
-    result = unique.join(labels, "arrival_id").select(
-        "arrival_id", "message", F.col("labels").alias("positive_labels"))
+    labels = scoring.positive_labels(F.col("predictions"), model.names, display_name)
+    result = model.predict(unique).select("arrival_id", "message", labels.alias("positive_labels"))
     result.write.mode("overwrite").parquet(output)
     return spark.read.parquet(output)
 
@@ -107,26 +107,23 @@ def model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
     fresh = spark.newSession()
     model = LinearTextModel.load(fresh, folder)
     labelled, _ = clean_rows(fresh, data_dir)
-    return model.predict(labelled.select(*KEY).distinct(), KEY)
+    return model.predict(labelled.select(*KEY).distinct())
 
 
 # ---- quality of the given model on the labelled table ------------------------
 
 def truth_and_predictions(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
     """Every clean row with y (kept labels) and y_hat (the model's, same labels)."""
-    labelled, names = clean_rows(spark, data_dir)
-    labelled = labelled.cache()
+    labelled, names = stored_clean_rows(spark, data_dir)
     kept = kept_labels(labelled, names)
-    model = given_model(spark, data_dir, names)
-    pairs = labelled.select(*KEY).distinct()
-    preds = model.predict(pairs, KEY)
-    pos = [names.index(n) for n in kept]
-    lab, pr = labelled.alias("_l"), preds.alias("_p")
-    cond = [F.col(f"_l.{k}").eqNullSafe(F.col(f"_p.{k}")) for k in KEY]
-    joined = lab.join(pr, cond, "inner").select(
-        F.array(*[F.col(f"_l.`{n}`") for n in kept]).alias("y"),
-        F.array(*[F.get(F.col("_p.predictions"), i) for i in pos]).alias("y_hat"))
-    return joined, kept
+    return compared(given_model(spark, data_dir, names), labelled, kept), kept
+
+
+def compared(model: LinearTextModel, labelled: DataFrame, kept: list[str]) -> DataFrame:
+    """y, the values of the kept labels, and y_hat, what the model predicts, of every row."""
+    return model.predict(labelled).select(
+        F.array(*[F.col(f"`{n}`") for n in kept]).alias("y"),
+        F.array(*[F.get("predictions", model.names.index(n)) for n in kept]).alias("y_hat"))
 
 
 def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,14 +160,11 @@ def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- arrivals as a stream ----------------------------------------------------
 
 def classify_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the arrivals as a stream with the given model, then read the sink.
-
-    The pattern matches a single file as well as a folder of part files.
-    """
+    """Score the arrivals as a stream with the given model, then read the sink."""
     from triage.streaming.arrivals import classify_stream as start, read_classified
     folder = run_folder(spark, "stream")
     given_model(spark, data_dir).save(f"{folder}/model")
-    query = start(spark, f"{data_dir}/arrivals.parquet*", f"{folder}/model", f"{folder}/sink",
+    query = start(spark, f"{data_dir}/{ARRIVAL_FILES}", f"{folder}/model", f"{folder}/sink",
                   f"{folder}/checkpoint")
     query.awaitTermination()
     return read_classified(spark, f"{folder}/sink")
@@ -180,7 +174,17 @@ def arrival_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the length histogram over the arrivals file as a stream, then read it."""
     from triage.streaming.arrivals import length_histogram_stream, read_histogram
     folder = run_folder(spark, "histogram")
-    query = length_histogram_stream(spark, f"{data_dir}/arrivals.parquet*", f"{folder}/sink",
+    query = length_histogram_stream(spark, f"{data_dir}/{ARRIVAL_FILES}", f"{folder}/sink",
                                     f"{folder}/checkpoint")
     query.awaitTermination()
     return read_histogram(spark, f"{folder}/sink")
+
+
+def needs_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the arrivals per hour and predicted need as a stream, then read the counts."""
+    from triage.streaming.arrivals import needs_timeline_stream, read_timeline
+    folder = run_folder(spark, "timeline")
+    given_model(spark, data_dir).save(f"{folder}/model")
+    query = needs_timeline_stream(spark, f"{data_dir}/{ARRIVAL_FILES}", f"{folder}/model", f"{folder}/sink", f"{folder}/checkpoint")
+    query.awaitTermination()
+    return read_timeline(spark, f"{folder}/sink")

@@ -69,6 +69,14 @@ def clean_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]
     return build(spark, messages, categories)
 
 
+def stored_clean_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
+    """The clean rows from a working folder, for results that read them more than once."""
+    labelled, names = clean_rows(spark, data_dir)
+    folder = run_folder(spark, "clean-rows")
+    labelled.write.parquet(folder)
+    return spark.read.schema(labelled.schema).parquet(folder), names
+
+
 def names_of(spark: SparkSession, data_dir: str) -> list[str]:
     return L.resolve_label_names(scans(spark, data_dir)[1])
 

@@ -42,15 +42,14 @@ class LinearTextModel:
                                           self.ngram_max)
         return self._featurizer
 
-    def predict(self, df: DataFrame, key: list[str], text_col: str = "message") -> DataFrame:
-        """key..., predictions (one 0/1 per label name); null text counts as empty.
+    def score(self, df: DataFrame, text_col: str = "message") -> DataFrame:
+        """``df`` with its ``scores``, one per label name; null text counts as empty."""
+        return scoring.with_scores(df, self.featurizer(), self.weights, self.names, text_col)
 
-        ``key`` must identify rows uniquely.
-        """
-        rows = df.select(*key).distinct() if text_col in key else df.select(*key)
-        feats = self.featurizer().features(df, key, text_col)
-        scores = scoring.label_scores(feats, rows, key, self.weights)
-        return scoring.prediction_arrays(rows, scores, key, self.names, self.constants)
+    def predict(self, df: DataFrame, text_col: str = "message") -> DataFrame:
+        """``df`` with its ``predictions``, one 0/1 per label name."""
+        predicted = scoring.predictions(F.col("scores"), self.names, self.constants)
+        return self.score(df, text_col).withColumn("predictions", predicted).drop("scores")
 
     def save(self, path: str) -> None:
         self.weights.select("category", "idx", "weight").write.mode("overwrite").parquet(
@@ -77,6 +76,3 @@ class LinearTextModel:
             params=meta.get("params", {}),
         )
 
-
-def weights_without_zeros(weights: DataFrame) -> DataFrame:
-    return weights.where(F.col("weight") != 0)
