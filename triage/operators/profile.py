@@ -32,6 +32,37 @@ def bin_domain(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(rows, "bin_order int, word_count_bin string")
 
 
+def bin_counts(labelled: DataFrame, names: list[str]) -> DataFrame:
+    """Rows and rows valued 1 for each label, per length bin and for messages without tokens.
+
+    One pass over the table gives these at most seven rows. They are fetched and
+    returned as a local table, so that everything derived from them reads no more data.
+    """
+    rows = with_bins(labelled).groupBy("bin_order").agg(
+        F.count(F.lit(1)).alias("rows"), F.array(*[F.count_if(_c(n) == 1) for n in names]).alias("ones"))
+    return labelled.sparkSession.createDataFrame(rows.collect(), "bin_order int, rows bigint, ones array<bigint>")
+
+
+def totals_of(counts: DataFrame, names: list[str]) -> DataFrame:
+    """Rows valued 1 per label over all of ``bin_counts``: category, count."""
+    named = F.arrays_zip(F.array(*map(F.lit, names)).alias("category"), F.col("ones").alias("count"))
+    zeros = counts.sparkSession.createDataFrame([(name, 0) for name in names], "category string, count bigint")
+    return counts.select(F.inline(named)).unionByName(zeros).groupBy("category").agg(F.sum("count").alias("count"))
+
+
+def histogram_of(counts: DataFrame) -> DataFrame:
+    """Messages per bin over all six bins: bin_order, word_count_bin, count."""
+    return bin_domain(counts.sparkSession).join(counts, "bin_order", "left").select(
+        "bin_order", "word_count_bin", F.coalesce("rows", F.lit(0)).cast("long").alias("count"))
+
+
+def labels_by_bin_of(counts: DataFrame, names: list[str]) -> DataFrame:
+    """Rows valued 1 per bin and label, zeros included: bin_order, word_count_bin, category, count."""
+    ones = F.coalesce("ones", F.array_repeat(F.lit(0).cast("long"), len(names)))
+    named = F.arrays_zip(F.array(*map(F.lit, names)).alias("category"), ones.alias("count"))
+    return bin_domain(counts.sparkSession).join(counts, "bin_order", "left").select("bin_order", "word_count_bin", F.inline(named))
+
+
 def label_totals(labelled: DataFrame, names: list[str]) -> DataFrame:
     """Rows valued 1 per label, all labels: category, count."""
     wide = labelled.agg(*[F.count_if(_c(n) == 1).alias(n) for n in names])
@@ -123,8 +154,7 @@ def category_bin_share(joined: DataFrame) -> DataFrame:
 def share_ordering(shares: DataFrame) -> DataFrame:
     """Rows ordered by category ascending, then bin descending, with position."""
     w = Window.orderBy(F.asc("category"), F.desc("bin_order"))
-    return shares.select(F.row_number().over(w).cast("int").alias("position"),
-                         "category", "word_count_bin", "percentage")
+    return shares.withColumn("position", F.row_number().over(w).cast("int")).drop("bin_order")
 
 
 def length_bin_share(histogram: DataFrame) -> DataFrame:

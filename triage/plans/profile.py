@@ -33,13 +33,11 @@ def _shares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_frames(labelled: DataFrame, names: list[str]) -> DataFrame:
-    """The three datasets as one long table keyed by graph_id."""
-    totals = O.label_totals(labelled, names)
-    top = O.top_categories(totals)
-    binned = O.with_bins(labelled.select("message", *[F.col(f"`{n}`") for n in names]))
-    hist = O.length_histogram(binned)
-    shares = O.category_bin_share(O.category_total_join(
-        O.label_unpivot(O.label_by_bin(binned, names), names)))
+    """The three datasets as one long table keyed by graph_id, from one pass over the labelled rows."""
+    counts = O.bin_counts(labelled, names)
+    top = O.top_categories(O.totals_of(counts, names))
+    hist = O.histogram_of(counts)
+    shares = O.share_ordering(O.category_bin_share(O.category_total_join(O.labels_by_bin_of(counts, names))))
     null_s, null_l, null_d = (F.lit(None).cast("string"), F.lit(None).cast("long"),
                               F.lit(None).cast("double"))
     g0 = top.select(F.lit("graph-0").alias("graph_id"), "category",
@@ -48,9 +46,7 @@ def profile_frames(labelled: DataFrame, names: list[str]) -> DataFrame:
     g1 = hist.select(F.lit("graph-1").alias("graph_id"), null_s.alias("category"),
                      "word_count_bin", "count", null_l.alias("total_count"),
                      null_d.alias("percentage"), F.col("bin_order").alias("_order"))
-    g2 = O.share_ordering(shares).join(
-        shares.select("category", "word_count_bin", "count", "total_count"),
-        ["category", "word_count_bin"]).select(
+    g2 = shares.select(
         F.lit("graph-2").alias("graph_id"), "category", "word_count_bin", "count",
         "total_count", "percentage", F.col("position").alias("_order"))
     return g0.unionByName(g1).unionByName(g2)
@@ -61,7 +57,7 @@ def profile(spark: SparkSession, table_name: str | None = None, location: str |
     """The profile job over a stored labelled table; writes the JSON series."""
     labelled = tables.read_table(spark, table_name, location)
     names = tables.stored_label_names(spark, labelled, table_name)
-    frames = profile_frames(labelled, names).cache()
+    frames = profile_frames(labelled, names)
     if report_dir is not None:
         write_series(series_documents(frames), report_dir)
     return frames.drop("_order")
@@ -142,7 +138,7 @@ def percent_round(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def share_ordering(spark: SparkSession, data_dir: str) -> DataFrame:
-    return O.share_ordering(_shares(spark, data_dir))
+    return O.share_ordering(_shares(spark, data_dir)).select("position", "category", "word_count_bin", "percentage")
 
 
 def profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
