@@ -22,10 +22,10 @@ USUAL_DAYS = 14
 
 
 def label_values(labelled: DataFrame, model: LinearTextModel, kept: list[str]) -> DataFrame:
-    """id, message, category, truth, and score to nine decimals, for every row and kept label."""
+    """id, message, category, truth and score for every row and kept label."""
     place = {name: i for i, name in enumerate(model.names)}
     values = F.array(*[F.struct(F.lit(name).alias("category"), F.col(f"`{name}`").cast("int").alias("truth"),
-                                F.round(F.get("scores", place[name]), 9).alias("score")) for name in kept])
+                                F.get("scores", place[name]).alias("score")) for name in kept])
     return model.score(labelled).select("id", "message", F.inline(values))
 
 
@@ -36,7 +36,8 @@ def _labelled_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cut-off with the best F1 of each label, and the F1 at 0."""
-    return best_thresholds(_labelled_values(spark, data_dir).select("category", "score", "truth"))
+    values = _labelled_values(spark, data_dir).select("category", F.round("score", 9).alias("score"), "truth")
+    return best_thresholds(values)
 
 
 def prediction_errors(spark: SparkSession, data_dir: str) -> DataFrame:
