@@ -25,8 +25,8 @@ from tokenizers import Tokenizer
 
 from triage.llm.columns import per_slice, per_value
 
-MAX_WORDS = 1_000_000
-ROWS_AT_ONCE = 1024
+MAX_WORDS = 400_000
+ROWS_AT_ONCE = 512
 
 # Letters, digits and white space below U+0250 and in U+2000 to U+206F, as ranges.
 LETTERS = r"A-Za-z\xaa\xb5\xba\xc0-\xd6\xd8-\xf6\xf8-ɏ"
@@ -172,6 +172,7 @@ class TrieEncoder:
         texts = [self.words(text or "") for text in texts]
         if not self.known or len(self.known) > self.max_words:
             self.known = {text: np.int32(number).tobytes() for text, number in self.added.items()}
+            self.agreed.clear()
         new = sorted(set().union(*texts).difference(self.known))
         self.known.update(zip(new, self.encode_words(new)))
         return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32) for words in texts]
