@@ -112,13 +112,13 @@ def test_no_words_have_no_variants(spark):
 
 def plain_divergences(rows, min_documents, top):
     counts, documents, groups = defaultdict(Counter), defaultdict(set), set()
-    for doc_id, text, lang, source in rows:
+    for row, (_, text, lang, source) in enumerate(rows):
         lang, source = lang or "", source or ""
         groups.add((lang, source))
         for term in re.findall(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+", text or ""):
             term = re.sub("[A-Z]", lambda m: m[0].lower(), term)
             counts[lang, source][term] += 1
-            documents[lang, term].add(doc_id)
+            documents[lang, term].add(row)
     result = set()
 
     def shares(total_of, terms):
@@ -145,7 +145,7 @@ def test_source_differences_equal_brute_force(spark, monkeypatch, block):
     monkeypatch.setattr(source_divergence, "TERMS_AT_ONCE", block)
     monkeypatch.setattr(source_divergence, "HELD_CHUNKS", 40)
     rng = random.Random(7)
-    words = ["Flood", "flood", "flood,", "fire-fire", "Été", "été", "a\xa0b", "c　", "water.", "x1y", "--", "\U0001f600", "zeta", "Zeta!"]
+    words = ["Flood", "flood", "flood,", "fire-fire", "Été", "été", "a\xa0b", "c　", "water.", "x1y", "--", "\U0001f600", "zeta", "Zeta!", "ZETA", "zeta."]
     rows = [(i, rng.choice([" ", "\n", "\t"]).join(rng.choices(words, k=rng.randint(0, 6))), rng.choice(["en", "fr"]),
              rng.choice(["s1", "s1", "s2", "s3"])) for i in range(120)]
     rows += [(200, None, None, None), (201, "flood", None, "s1"), (202, "", "de", "s9"), (203, "rare words", "en", "none"),

@@ -1,17 +1,20 @@
 """Audits how the sources of a corpus differ in their terms, language by language.
 
-Texts are factored into chunks between white space. A document's chunks are counted, the
-counts of a task are added up, and each chunk that occurs anywhere is split into terms only
-once; joined back, its terms take over the chunk's counts. So the costly part of the work
-grows with the distinct chunks and not with the text.
+Texts are factored into chunks between white space. A first pass counts the documents of
+each chunk, and each chunk that occurs anywhere is split into terms only once. This shows
+which terms can be frequent enough to be kept. A second pass counts only the chunks that
+have such a term, by source, and their terms are joined back to them.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from zlib import crc32
 
+import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,74 +26,105 @@ PRIOR = 5
 SCALE = 1_000_000_000
 TOP_TERMS = 50
 TERMS_AT_ONCE = 512
-HELD_CHUNKS = 200_000
+HELD_CHUNKS = 400_000
+# Chunks that the second pass looks for are marked by checksum, in so many places.
+MARKS = 1 << 23
+COUNT, TELL_APART = 1, 2
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
-def count_chunks(enough: int):
-    """An Arrow function from (doc_id, lang, source, text) to (lang, source, chunk, n, docs).
+def chunks_of(text: str) -> list[bytes]:
+    """The chunks between ASCII white space; other spaces are parts of terms."""
+    return text.encode().split()
 
-    ``docs`` are the distinct ids of the documents with the chunk, or null once there are
-    ``enough`` of them. Rows are handed on whenever many chunks are held.
-    """
 
-    def rows(held: dict) -> pa.RecordBatch:
-        flat = [(lang, source, chunk.decode(), n, docs if len(docs) < enough else None)
-                for (lang, source), chunks in held.items() for chunk, (n, docs) in chunks.items()]
-        langs, sources, chunks, counts, docs = zip(*flat) if flat else ((),) * 5
-        return pa.RecordBatch.from_pydict({
-            "lang": pa.array(langs, pa.string()), "source": pa.array(sources, pa.string()),
-            "chunk": pa.array(chunks, pa.string()), "n": pa.array(counts, pa.int64()),
-            "docs": pa.array(docs, pa.list_(pa.int64()))})
+def count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(lang, chunk, docs), handed on whenever many chunks are held."""
+    held: dict[str, Counter] = {}
+
+    def rows() -> pa.RecordBatch:
+        flat = [(lang, chunk.decode(), n) for lang, chunks in held.items() for chunk, n in chunks.items()]
+        held.clear()
+        return record_batch(flat, {"lang": pa.string(), "chunk": pa.string(), "docs": pa.int64()})
+
+    for batch in batches:
+        for lang, text in zip(batch["lang"], batch["text"]):
+            held.setdefault(lang.as_py(), Counter()).update(set(chunks_of(text.as_py())))
+            if sum(map(len, held.values())) > HELD_CHUNKS:
+                yield rows()
+    yield rows()
+
+
+def count_marked(marks: Broadcast):
+    """An Arrow function from (lang, source, text) to (lang, source, chunk, n, doc) for marked chunks.
+
+    Chunks marked ``TELL_APART`` have a row for each document, numbered in ``doc``; those of
+    others are added up.
+    """
+    kinds = {"lang": pa.string(), "source": pa.string(), "chunk": pa.string(), "n": pa.int64(), "doc": pa.int64()}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = {}, 0
+        marked, held, rows, doc = marks.value.tobytes(), Counter(), [], TaskContext.get().partitionId() << 40
         for batch in batches:
-            for doc_id, lang, source, text in zip(*(batch[name] for name in ["doc_id", "lang", "source", "text"])):
-                doc_id, chunks = doc_id.as_py(), held.setdefault((lang.as_py(), source.as_py()), {})
-                size -= len(chunks)
-                # Bytes are split at ASCII white space only; other spaces are parts of terms.
-                for chunk, n in Counter(text.as_py().encode().split()).items():
-                    entry = chunks.get(chunk)
-                    if entry is None:
-                        chunks[chunk] = [n, [doc_id]]
-                        continue
-                    entry[0] += n
-                    if len(entry[1]) < enough and doc_id not in entry[1]:
-                        entry[1].append(doc_id)
-                size += len(chunks)
-                if size > HELD_CHUNKS:
-                    yield rows(held)
-                    held, size = {}, 0
-        yield rows(held)
+            for lang, source, text in zip(batch["lang"], batch["source"], batch["text"]):
+                lang, source, doc = lang.as_py(), source.as_py(), doc + 1
+                for chunk, n in Counter(chunks_of(text.as_py())).items():
+                    mark = marked[crc32(chunk) % MARKS]
+                    if mark == COUNT:
+                        held[lang, source, chunk] += n
+                    elif mark:
+                        rows.append((lang, source, chunk.decode(), n, doc))
+                if len(held) + len(rows) > HELD_CHUNKS:
+                    yield record_batch(rows + [(*key[:2], key[2].decode(), n, None) for key, n in held.items()], kinds)
+                    held, rows = Counter(), []
+        yield record_batch(rows + [(*key[:2], key[2].decode(), n, None) for key, n in held.items()], kinds)
 
     return run
 
 
+def record_batch(rows: list[tuple], kinds: dict[str, pa.DataType]) -> pa.RecordBatch:
+    columns = zip(*rows) if rows else ([] for _ in kinds)
+    return pa.RecordBatch.from_arrays([pa.array(values, kind) for values, kind in zip(columns, kinds.values())], list(kinds))
+
+
+def stored(df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def term_counts(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """(lang, source, term, n) for the terms in at least ``min_documents`` documents of a language.
 
-    ``docs`` has doc_id, lang, source and text without nulls in the last three. Rows with
-    the same doc_id are one document.
+    ``docs`` has lang, source and text without nulls; each row is a document.
     """
     spark, folder = docs.sparkSession, run_folder(docs.sparkSession, "chunks")
-    counted = docs.select("doc_id", "lang", "source", "text").mapInArrow(
-        count_chunks(min_documents), "lang string, source string, chunk string, n long, docs array<long>")
-    counted.write.parquet(folder)
-    counted = spark.read.schema(counted.schema).parquet(folder)
+    # Partitioned by chunk, the counts of all languages meet where the chunk is split into terms.
+    chunks = (docs.select("lang", "text").mapInArrow(count_documents, "lang string, chunk string, docs long")
+              .repartition("chunk").groupBy("chunk", "lang").agg(F.sum("docs").alias("docs"))
+              .groupBy("chunk").agg(F.collect_list(F.struct("lang", "docs")).alias("langs")))
     terms = F.regexp_extract_all(F.translate("chunk", UPPER, LOWER), F.lit(TERM), F.lit(0))
-    split = counted.select("chunk").distinct().select("chunk", terms.alias("terms")).filter(F.size("terms") > 0)
-
-    occurrences = (counted.groupBy("lang", "source", "chunk").agg(F.sum("n").alias("n")).join(split, "chunk")
-                   .select("lang", "source", F.explode("terms").alias("term"), "n")
-                   .groupBy("lang", "source", "term").agg(F.sum("n").alias("n")))
-    # A chunk in enough documents settles its terms; the documents of others are told apart by id.
-    places = (counted.select("lang", "chunk", F.explode(F.coalesce("docs", F.array(F.lit(None).cast("long")))).alias("doc"),
-                             F.col("docs").isNull().alias("settled")).distinct().join(split, "chunk")
-              .select("lang", F.explode("terms").alias("term"), "doc", "settled").distinct())
-    kept = places.groupBy("lang", "term").agg(F.count("*").alias("documents"), F.max("settled").alias("settled")).filter(
-        F.col("settled") | (F.col("documents") >= min_documents)).select("lang", "term")
-    return occurrences.join(kept, ["lang", "term"])
+    # A chunk may hold a term several times.
+    split = (chunks.select("langs", "chunk", F.explode(terms).alias("term")).select("chunk", "term", F.inline("langs"))
+             .groupBy("chunk", "lang", "term").agg(F.first("docs").alias("docs"), F.count("*").alias("times")))
+    split = stored(split, f"{folder}/terms")
+
+    # A term is in no fewer documents than each of its chunks, and in no more than all of them together.
+    possible = split.groupBy("lang", "term").agg(F.sum("docs").alias("most"), F.max("docs").alias("least")).filter(
+        F.col("most") >= min_documents).select("lang", "term", (F.col("least") >= min_documents).alias("sure"))
+    live = stored(split.drop("docs").join(possible, ["lang", "term"]), f"{folder}/live")
+    places = live.groupBy((F.crc32("chunk") % MARKS).alias("place")).agg(
+        F.max(F.when(F.col("sure"), COUNT).otherwise(TELL_APART)).alias("mark")).toArrow()
+    marks = np.zeros(MARKS, np.uint8)
+    marks[places["place"].to_numpy()] = places["mark"].to_numpy()
+
+    counted = docs.select("lang", "source", "text").mapInArrow(
+        count_marked(spark.sparkContext.broadcast(marks)), "lang string, source string, chunk string, n long, doc long")
+    counted = stored(counted, f"{folder}/counted")
+    found = counted.join(live, ["lang", "chunk"])
+    told_apart = found.filter(~F.col("sure")).select("lang", "term", "doc").distinct().groupBy("lang", "term").count()
+    kept = possible.filter("sure").select("lang", "term").unionByName(
+        told_apart.filter(F.col("count") >= min_documents).select("lang", "term"))
+    return found.groupBy("lang", "source", "term").agg(F.sum(F.col("n") * F.col("times")).alias("n")).join(kept, ["lang", "term"])
 
 
 def share(count: Column, total: Column, n_terms: Column) -> Column:
@@ -109,7 +143,7 @@ def divergences(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, top: int =
     gives an empty result.
     """
     spark, folder = docs.sparkSession, run_folder(docs.sparkSession, "shares")
-    docs = docs.select("doc_id", *(F.coalesce(F.col(name), F.lit("")).alias(name) for name in ["lang", "source", "text"]))
+    docs = docs.select(*(F.coalesce(F.col(name), F.lit("")).alias(name) for name in ["lang", "source", "text"]))
     term_counts(docs, min_documents).write.parquet(f"{folder}/counts")
     counts = spark.read.schema("lang string, term string, source string, n long").parquet(f"{folder}/counts")
     whole = counts.groupBy("lang", "term").agg(F.sum("n").alias("lang_n"))
