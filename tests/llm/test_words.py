@@ -144,6 +144,7 @@ def plain_divergences(rows, min_documents, top):
 def test_source_differences_equal_brute_force(spark, monkeypatch, block):
     monkeypatch.setattr(source_divergence, "TERMS_AT_ONCE", block)
     monkeypatch.setattr(source_divergence, "HELD_CHUNKS", 40)
+    monkeypatch.setattr(source_divergence, "CHUNKS_AT_ONCE", block)
     rng = random.Random(7)
     words = ["Flood", "flood", "flood,", "fire-fire", "Été", "été", "a\xa0b", "c　", "water.", "x1y", "--", "\U0001f600", "zeta", "Zeta!", "ZETA", "zeta."]
     rows = [(i, rng.choice([" ", "\n", "\t"]).join(rng.choices(words, k=rng.randint(0, 6))), rng.choice(["en", "fr"]),

@@ -26,16 +26,15 @@ PRIOR = 5
 SCALE = 1_000_000_000
 TOP_TERMS = 50
 TERMS_AT_ONCE = 512
-HELD_CHUNKS = 400_000
-# Chunks that the second pass looks for are marked by checksum, in so many places.
+HELD_CHUNKS = 1_000_000
+# Chunks that the second pass counts are marked by checksum, in so many places.
 MARKS = 1 << 23
-COUNT, TELL_APART = 1, 2
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+CHUNKS_AT_ONCE = 1_000_000
 
 
 def chunks_of(text: str) -> list[bytes]:
-    """The chunks between ASCII white space; other spaces are parts of terms."""
-    return text.encode().split()
+    """The chunks between ASCII white space, with A-Z in lower case; other spaces are parts of terms."""
+    return text.encode().lower().split()
 
 
 def count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -56,32 +55,60 @@ def count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def count_marked(marks: Broadcast):
-    """An Arrow function from (lang, source, text) to (lang, source, chunk, n, doc) for marked chunks.
-
-    Chunks marked ``TELL_APART`` have a row for each document, numbered in ``doc``; those of
-    others are added up.
-    """
-    kinds = {"lang": pa.string(), "source": pa.string(), "chunk": pa.string(), "n": pa.int64(), "doc": pa.int64()}
+    """An Arrow function from (lang, source, text) to (lang, source, chunk, n) for chunks with a mark."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        marked, held, rows, doc = marks.value.tobytes(), Counter(), [], TaskContext.get().partitionId() << 40
+        marked, held = marks.value, {}
+
+        def rows() -> pa.RecordBatch:
+            flat = [(*group, chunk.decode(), n) for group, chunks in held.items() for chunk, n in chunks.items()
+                    if marked[crc32(chunk) % MARKS]]
+            held.clear()
+            return record_batch(flat, {"lang": pa.string(), "source": pa.string(), "chunk": pa.string(), "n": pa.int64()})
+
         for batch in batches:
             for lang, source, text in zip(batch["lang"], batch["source"], batch["text"]):
-                lang, source, doc = lang.as_py(), source.as_py(), doc + 1
-                for chunk, n in Counter(chunks_of(text.as_py())).items():
-                    mark = marked[crc32(chunk) % MARKS]
-                    if mark == COUNT:
-                        held[lang, source, chunk] += n
-                    elif mark:
-                        rows.append((lang, source, chunk.decode(), n, doc))
-                if len(held) + len(rows) > HELD_CHUNKS:
-                    yield record_batch(rows + [(*key[:2], key[2].decode(), n, None) for key, n in held.items()], kinds)
-                    held, rows = Counter(), []
-        yield record_batch(rows + [(*key[:2], key[2].decode(), n, None) for key, n in held.items()], kinds)
+                held.setdefault((lang.as_py(), source.as_py()), Counter()).update(chunks_of(text.as_py()))
+                if sum(map(len, held.values())) > HELD_CHUNKS:
+                    yield rows()
+        yield rows()
+
+    return run
+
+
+def find_chunks(wanted: Broadcast):
+    """An Arrow function from (lang, text) to (lang, chunk, doc), a row per document and wanted chunk in it."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        doc = TaskContext.get().partitionId() << 40
+        for batch in batches:
+            rows = []
+            for lang, text in zip(batch["lang"], batch["text"]):
+                doc += 1
+                rows += [(lang.as_py(), chunk.decode(), doc) for chunk in wanted.value.intersection(chunks_of(text.as_py()))]
+            yield record_batch(rows, {"lang": pa.string(), "chunk": pa.string(), "doc": pa.int64()})
 
     return run
 
 
+def told_apart(docs: DataFrame, live: DataFrame, min_documents: int) -> DataFrame:
+    """(lang, term) for the terms of ``live`` that are frequent enough when documents with several of their chunks count once.
+
+    The chunks to look for are broadcast in blocks of bounded size, one pass each. All chunks
+    of a term are in the same block.
+    """
+    spark, kept = docs.sparkSession, live.select("lang", "term").limit(0)
+    blocks = -(-live.count() // CHUNKS_AT_ONCE)
+    for block in range(blocks):
+        part = live.filter(F.pmod(F.xxhash64("term"), F.lit(blocks)) == block)
+        chunks = part.select("chunk").distinct().toArrow()["chunk"].to_pylist()
+        wanted = spark.sparkContext.broadcast(frozenset(chunk.encode() for chunk in chunks))
+        found = docs.select("lang", "text").mapInArrow(find_chunks(wanted), "lang string, chunk string, doc long")
+        counts = found.join(part, ["lang", "chunk"]).select("lang", "term", "doc").distinct().groupBy("lang", "term").count()
+        kept = kept.unionByName(counts.filter(F.col("count") >= min_documents).select("lang", "term"))
+    return kept
+
+
 def record_batch(rows: list[tuple], kinds: dict[str, pa.DataType]) -> pa.RecordBatch:
     columns = zip(*rows) if rows else ([] for _ in kinds)
     return pa.RecordBatch.from_arrays([pa.array(values, kind) for values, kind in zip(columns, kinds.values())], list(kinds))
@@ -102,7 +129,7 @@ def term_counts(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFram
     chunks = (docs.select("lang", "text").mapInArrow(count_documents, "lang string, chunk string, docs long")
               .repartition("chunk").groupBy("chunk", "lang").agg(F.sum("docs").alias("docs"))
               .groupBy("chunk").agg(F.collect_list(F.struct("lang", "docs")).alias("langs")))
-    terms = F.regexp_extract_all(F.translate("chunk", UPPER, LOWER), F.lit(TERM), F.lit(0))
+    terms = F.regexp_extract_all("chunk", F.lit(TERM), F.lit(0))
     # A chunk may hold a term several times.
     split = (chunks.select("langs", "chunk", F.explode(terms).alias("term")).select("chunk", "term", F.inline("langs"))
              .groupBy("chunk", "lang", "term").agg(F.first("docs").alias("docs"), F.count("*").alias("times")))
@@ -112,19 +139,14 @@ def term_counts(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFram
     possible = split.groupBy("lang", "term").agg(F.sum("docs").alias("most"), F.max("docs").alias("least")).filter(
         F.col("most") >= min_documents).select("lang", "term", (F.col("least") >= min_documents).alias("sure"))
     live = stored(split.drop("docs").join(possible, ["lang", "term"]), f"{folder}/live")
-    places = live.groupBy((F.crc32("chunk") % MARKS).alias("place")).agg(
-        F.max(F.when(F.col("sure"), COUNT).otherwise(TELL_APART)).alias("mark")).toArrow()
+    places = live.select((F.crc32("chunk") % MARKS).alias("place")).distinct().toArrow()["place"].to_numpy()
     marks = np.zeros(MARKS, np.uint8)
-    marks[places["place"].to_numpy()] = places["mark"].to_numpy()
-
+    marks[places] = 1
     counted = docs.select("lang", "source", "text").mapInArrow(
-        count_marked(spark.sparkContext.broadcast(marks)), "lang string, source string, chunk string, n long, doc long")
-    counted = stored(counted, f"{folder}/counted")
-    found = counted.join(live, ["lang", "chunk"])
-    told_apart = found.filter(~F.col("sure")).select("lang", "term", "doc").distinct().groupBy("lang", "term").count()
-    kept = possible.filter("sure").select("lang", "term").unionByName(
-        told_apart.filter(F.col("count") >= min_documents).select("lang", "term"))
-    return found.groupBy("lang", "source", "term").agg(F.sum(F.col("n") * F.col("times")).alias("n")).join(kept, ["lang", "term"])
+        count_marked(spark.sparkContext.broadcast(marks.tobytes())), "lang string, source string, chunk string, n long")
+    kept = possible.filter("sure").select("lang", "term").unionByName(told_apart(docs, live.filter("not sure"), min_documents))
+    return (counted.join(live, ["lang", "chunk"]).groupBy("lang", "source", "term")
+            .agg(F.sum(F.col("n") * F.col("times")).alias("n")).join(kept, ["lang", "term"]))
 
 
 def share(count: Column, total: Column, n_terms: Column) -> Column:
