@@ -6,6 +6,7 @@ import random
 import zlib
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -120,6 +121,14 @@ def test_near_copies_go_as_a_whole_though_their_lines_are_cut(spark):
     assert {r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, cut, "").collect()} == {0, 2}
 
 
+def test_lines_that_differ_in_numbers_stay(spark):
+    # Readings made up for the test.
+    texts = [f"Station 0417 reading on 2024-05-{day:02}: {100 + day} mm" for day in range(1, 31)]
+    notices = ["This notice was sent to all readers of page 7.", "This notice was sent to all reader of page 7!"]
+    found = {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(table(spark, texts + notices)).collect()}
+    assert found == dict(enumerate([*texts, notices[0], ""]))
+
+
 def test_segments_find_all_pairs_within_the_edits(spark):
     rng, base = random.Random(6), "the quick brown fox jumps over the lazy dog again"
     lines = {base}
@@ -171,7 +180,29 @@ def test_models_on_held_out_rows():
     chain = text_models.ClassifierChain.fit(rows[:1000], labels[:1000])
     found = np.array([chain.probabilities(t) for t in texts[1000:]]) > 0.5
     assert (found == labels[1000:]).mean() > 0.97
-    grades = text_models.GradeModel.fit(rows[:1000], 2 - labels[:1000, 0] * 2 * 1.0)
+    grades = text_models.GradeModel.fit(rows[:1000], 2 - labels[:1000, 0] * 2 * 1.0, 2)
     reach = np.array([grades.reach(t) for t in texts[1000:]])
     assert (reach[:, 0] >= reach[:, 1]).all() and ((reach[:, 1] > 0.5) == (labels[1000:, 0] == 0)).mean() > 0.97
     assert len(chain.probabilities(None)) == 2
+
+
+@pytest.mark.parametrize("labels", [[], [(0, 0, 1), (1, 1, 1)], [(0, 0, 0), (1, None, 0)]])
+def test_grades_without_labels_or_a_top_grade(spark, tmp_path, labels):
+    table(spark, ["some good words", None]).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    found = text_models.document_grades(spark, str(tmp_path)).collect()
+    assert {r.doc_id for r in found} == {0, 1} and not any(r.selected for r in found)
+    assert all(0 <= r.p_top <= r.expected_grade <= 2 for r in found)
+
+
+def test_grades_on_held_out_labels(spark, data_root):
+    """Documents that the model has not seen, by the given labels."""
+    docs, labels = (spark.read.parquet(f"{data_root}/sf0.1/{name}.parquet") for name in ("documents", "labels"))
+    rows, grades = text_models.labelled_sample(docs, labels.select("doc_id", F.col("quality") * (2 - F.col("toxic"))))
+    held = np.arange(len(rows)) % 4 == 0
+    model = text_models.GradeModel.fit([r for r, h in zip(rows, held) if not h], grades[~held, 0], 2)
+    odds = np.array([model.model.weights[r].sum() for r, h in zip(rows, held) if h])
+    good = grades[held, 0] == 2
+    right = ((odds + model.model.extra[1] > 0) == good).mean()
+    print(f"held out: {held.sum()}, good: {good.mean():.3f}, right: {right:.3f}")
+    assert right > max(good.mean(), 1 - good.mean()) + 0.03

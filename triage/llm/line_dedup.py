@@ -5,7 +5,8 @@ into one segment more than the edits allowed, so at least one segment of it stan
 unchanged in any near-equal line, at a place that their lengths narrow down. Lines
 are therefore indexed by their segments and by the substrings that may equal a
 segment of a line up to ``EDITS`` characters shorter; lines that share a key are
-compared by their edit distance. Lines under ``MIN_CHARS``, which two edits can turn
+compared by their edit distance. Only lines with equal numbers can be near-equal: readings,
+dates and prices that differ are different data. Lines under ``MIN_CHARS``, which two edits can turn
 into quite different ones, repeat only if they are equal. All of it is built-in column
 functions.
 """
@@ -29,8 +30,13 @@ def text_lines(docs: DataFrame) -> DataFrame:
     return lines.filter(F.trim("line") != "").withColumn("id", F.xxhash64("line"))
 
 
-def segment_keys(line: Column, edits: int = EDITS) -> Column:
-    """Hashes of the substrings that a line shares with any line within ``edits``.
+def numbers(line: Column) -> Column:
+    """The numbers of a line in order."""
+    return F.trim(F.regexp_replace(line, r"\P{Nd}+", " "))
+
+
+def segment_keys(line: Column, scope: Column, edits: int = EDITS) -> Column:
+    """Hashes of the substrings that a line shares with any line within ``edits``, together with its ``scope``.
 
     For a shorter line of ``size`` characters, the i-th segment may have moved right
     by no more than the edits before it, and by no less than what the edits after it
@@ -43,13 +49,14 @@ def segment_keys(line: Column, edits: int = EDITS) -> Column:
             start, end = F.floor(size * i / parts), F.floor(size * (i + 1) / parts)
             for shift in range(-edits, edits + 1):
                 if abs(shift) <= i and abs(shift - less) <= edits - i:
-                    keys.append(F.xxhash64(F.lit(i), size, F.substring(line, start + 1 + shift, end - start)))
+                    keys.append(F.xxhash64(scope, F.lit(i), size, F.substring(line, start + 1 + shift, end - start)))
     return F.array(*keys)
 
 
 def near_equal(lines: DataFrame, folder: str, edits: int = EDITS) -> DataFrame:
-    """Pairs (id, other) of different lines within ``edits``, each in both directions."""
-    keys = lines.select("id", "line", F.explode(segment_keys(F.col("line"), edits)).alias("key"))
+    """Pairs (id, other) of different lines with equal numbers within ``edits``, each in both directions."""
+    scoped = lines.select("id", "line", F.xxhash64(numbers(F.col("line"))).alias("scope"))
+    keys = scoped.select("id", "line", F.explode(segment_keys(F.col("line"), F.col("scope"), edits)).alias("key"))
     # Repeats of one line are combined before the shuffle; keys of a single line are of no use.
     shared = keys.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).filter("low < high")
     shared.select("key").write.parquet(f"{folder}/keys")
@@ -94,7 +101,7 @@ def remove_repeated_lines(docs: DataFrame, edits: int = EDITS, short_repeats: in
     """``docs`` without repeated lines in ``text``; all rows and other columns stay.
 
     A line goes if it and its near-equals (up to ``edits`` characters inserted,
-    deleted or replaced) stand in more than one place and this is not the first of them
+    deleted or replaced, all numbers equal) stand in more than one place and this is not the first of them
     by doc_id and line. Lines under 30 characters have no near-equals and go only if they
     stand in at least ``short_repeats`` places; blank lines, which part paragraphs, stay. Documents with equal texts count as one
     and lose the same lines, so they stay equal, to be judged as a whole by document-level

@@ -22,6 +22,7 @@ FIT_ROWS = 12_000
 FOLDS = 3
 # Toxic documents are rare among the labels, so a probability below one half already marks one.
 TOXIC_FROM = 0.3
+TOP_GRADE = 2
 TERM = re.compile(r"\w+|[^\w\s]")
 
 
@@ -105,16 +106,16 @@ class GradeModel:
     model: LogisticModel
 
     @classmethod
-    def fit(cls, rows: list[np.ndarray], grades: np.ndarray) -> GradeModel:
-        """Fit whole grades from 0.
+    def fit(cls, rows: list[np.ndarray], grades: np.ndarray, top: int) -> GradeModel:
+        """Fit whole grades from 0 to ``top``, of which some may have no rows.
 
         Each row stands once for every threshold, labelled by whether its grade
-        reaches it. The word weights are shared and only the threshold differs.
+        reaches it. The word weights are shared and only the threshold differs. Without
+        rows, every grade above 0 is reached with a probability of one half.
         """
-        steps = int(grades.max())
-        thresholds = np.tile(np.eye(steps), (len(rows), 1))
-        reached = (grades[:, None] > np.arange(steps)).ravel()
-        model = LogisticModel.fit([row for row in rows for _ in range(steps)], thresholds, reached)
+        thresholds = np.tile(np.eye(top), (len(rows), 1))
+        reached = (grades[:, None] > np.arange(top)).ravel()
+        model = LogisticModel.fit([row for row in rows for _ in range(top)], thresholds, reached)
         model.extra = np.sort(model.extra)[::-1]  # a higher grade is never more likely to be reached
         return cls(model)
 
@@ -160,10 +161,10 @@ def document_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected grade of each document and whether to select it for training.
 
     Labelled documents are graded 0 for low quality, 1 for good but toxic and 2
-    for good ones.
+    for good ones. Without any labels nothing is known, and no document is selected.
     """
     docs, labels = (spark.read.parquet(f"{data_dir}/{name}.parquet") for name in ("documents", "labels"))
     rows, grades = labelled_sample(docs, labels.select("doc_id", F.col("quality") * (2 - F.col("toxic"))))
-    found = scored(docs, GradeModel.fit(rows, grades[:, 0]))
+    found = scored(docs, GradeModel.fit(rows, grades[:, 0], TOP_GRADE))
     return found.select("doc_id", (F.col("p")[0] + F.col("p")[1]).alias("expected_grade"), F.col("p")[1].alias("p_top"),
-                        (F.col("p")[1] >= 0.5).alias("selected"))
+                        (F.col("p")[1] > 0.5).alias("selected"))
