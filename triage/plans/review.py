@@ -63,11 +63,16 @@ def label_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.filter(F.col("rank") <= TOP_WORDS).select("category", "rank", "term", "weight")
 
 
+def with_labels(rows: DataFrame, model: LinearTextModel) -> DataFrame:
+    """``rows`` with ``labels``, the names whose score to nine decimals is above 0."""
+    found = [F.when(F.round(F.get("scores", i), 9) > 0, F.lit(name)) for i, name in enumerate(model.names)]
+    return model.score(rows).withColumn("labels", F.array_compact(F.array(*found)))
+
+
 def _arrival_labels(spark: SparkSession, data_dir: str) -> tuple[DataFrame, LinearTextModel]:
-    """Distinct arrivals with ``labels``, the names whose score to nine decimals is above 0."""
+    """Distinct arrivals with their ``labels``."""
     model = given_model(spark, data_dir)
-    found = [F.when(F.round(F.get("scores", i), 9) > 0, F.lit(name)) for i, name in enumerate(model.names)]
-    return model.score(distinct_arrivals(spark, data_dir)).withColumn("labels", F.array_compact(F.array(*found))), model
+    return with_labels(distinct_arrivals(spark, data_dir), model), model
 
 
 def prediction_reasons(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,8 @@ A model folder holds everything scoring needs, all written by Spark:
   being the intercept;
 * ``lexicon`` and ``exceptions``: the lemmatizer's input tables;
 * ``meta``: one JSON row with the ordered label names, the n-gram range, the
-  constant values of labels dropped at fitting, and the fitting parameters.
+  constant values of labels dropped at fitting, and the fitting parameters;
+* ``calibration``, if the model was calibrated: the probability of each range of scores.
 """
 
 from __future__ import annotations
