@@ -2,7 +2,9 @@ import random
 from collections import Counter
 
 import numpy as np
+import pytest
 
+from triage.llm import ngram_join
 from triage.llm.components import connected_components
 from triage.llm.ngram_join import near_duplicate_groups, keep_one_per_group, spanning_links
 
@@ -44,7 +46,18 @@ def test_components_of_a_long_chain_and_a_star(spark):
     assert dict(found) == {i: 0 for i in range(21)} | {i: 100 for i in range(100, 120)} and len(found) == 41
 
 
-def test_groups_match_brute_force_with_odd_rows(spark):
+def test_known_parts_get_no_links_of_their_own():
+    sets = [np.arange(i, i + 40) for i in range(0, 12, 2)]
+    assert spanning_links(sets, [7] * 6) == []
+    (a, b), = spanning_links(sets, [7, 7, 7, 3, 3, 3])
+    assert {a < 3, b < 3} == {True, False}
+
+
+@pytest.mark.parametrize("block", [4000, 6])
+def test_groups_match_brute_force_with_odd_rows(spark, monkeypatch, block):
+    # Small blocks make most groups large, so that they are split and compared block by block.
+    monkeypatch.setattr(ngram_join, "BLOCK_SETS", block)
+    monkeypatch.setattr(ngram_join, "HUBS", 2)
     rng = random.Random(5)
     words = [f"w{i}" for i in range(300)]
     texts = [" ".join(rng.choices(words, k=rng.randint(1, 80))) for _ in range(15)]
@@ -52,6 +65,10 @@ def test_groups_match_brute_force_with_odd_rows(spark):
         copy = text.split()
         copy[rng.randrange(len(copy))] = "changed"
         texts += [text.upper(), " ".join(copy)]
+    # A chain of texts that each drop the first words of the one before, and a passage in unlike texts.
+    chain, passage = rng.choices(words, k=120), " ".join(rng.choices(words, k=30))
+    texts += [" ".join(chain[i:i + 60]) for i in range(0, 60, 4)]
+    texts += [passage + " " + " ".join(rng.choices(words, k=rng.randint(2, 60))) for _ in range(15)]
     texts += [None, "", " \n", "one two", "ONE  two"]
     rows = [(i, t, "x") for i, t in enumerate(texts)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, component_id string")

@@ -2,8 +2,9 @@
 
 All n-grams are put in one global order, rare ones first. Two sets can only reach
 the threshold if they share one of the first n-grams of both, which a shuffle by
-n-gram finds; documents linked by such shared n-grams form candidate groups. Within
-a group the whole sets are stored in a prefix tree, frequent n-grams first, so that
+n-gram finds; documents linked by such shared n-grams form candidate groups. Passages
+that many documents share can tie unlike documents into large groups, which are then
+split by all of their n-grams. Within a group the whole sets are stored in a prefix tree, frequent n-grams first, so that
 near copies share most of their path. A set is compared with all others by one walk
 down the tree, which counts the overlap of a shared path once and leaves subtrees
 whose remaining n-grams can't reach the threshold any more.
@@ -30,6 +31,8 @@ LINK_NUMERATOR, LINK_DENOMINATOR = 75, 100
 BUCKET_BITS = 20
 # The sets and n-grams that a block of a large candidate group holds; both bound a task's memory.
 BLOCK_SETS, BLOCK_NGRAMS = 4000, 2_000_000
+# About so many sets of a large group are in all of its blocks, to tie them together.
+HUBS = 64
 EXTRA_SHARE = 20
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -160,20 +163,23 @@ def linkable(sets: list[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray]]:
         grams, owner = grams[inside], owner[inside]
 
 
-def spanning_links(sets: list[np.ndarray]) -> list[tuple[int, int]]:
+def spanning_links(sets: list[np.ndarray], known: list[int] | None = None) -> list[tuple[int, int]]:
     """Links that connect exactly the sets which chains of similar ones connect.
 
     The smallest part not yet known to be complete looks for links of its members,
-    so the largest part is never searched from.
+    so the largest part is never searched from. Sets with equal numbers in ``known``
+    are connected already and get no links among themselves.
     """
     numbers, shared = linkable(sets)
     if not len(numbers):
         return []
     tree, links = PrefixTree(shared, np.array([len(sets[i]) for i in numbers])), []
     sets = shared
-    part = list(range(len(sets)))
-    members = {i: [i] for i in part}
-    todo = {i: [i] for i in part}
+    part = list(range(len(sets))) if known is None else [known[i] for i in numbers]
+    members: dict[int, list[int]] = {}
+    for i, p in enumerate(part):
+        members.setdefault(p, []).append(i)
+    todo = {p: list(inside) for p, inside in members.items()}
     while len(todo) > 1:
         here = min(todo, key=lambda p: len(members[p]))
         if not todo[here]:
@@ -218,29 +224,87 @@ def candidate_groups(firsts: DataFrame, folder: str) -> DataFrame:
     return connected_components(edges).join(enough, "id")
 
 
-def group_links(texts: DataFrame, groups: DataFrame, ranks) -> DataFrame:
-    """Links (a, b) between similar texts(id, text) of the same candidate group.
+def with_blocks(groups: DataFrame) -> DataFrame:
+    """``groups`` with the number of blocks that each component is cut into."""
+    blocks = groups.groupBy("component").agg(
+        F.count("*").alias("sets"), F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("n") / BLOCK_NGRAMS)).alias("blocks"))
+    return groups.join(blocks, "component")
 
-    A group beyond the size of a block is cut into blocks by a hash; each pair of
-    its blocks is a task of its own, which sees about twice as much.
+
+def split_group(texts: DataFrame, members: DataFrame, folder: str) -> DataFrame:
+    """(id, component, n) of the members(id, n) of large groups, in smaller groups that keep all links together.
+
+    Each n-gram ties the sets that have it to the smallest of their ids. A set of n
+    n-grams shares at least 3/4 n with any partner. Of its ties the weakest, which
+    together stand for less than half of that, can go: a pair that links loses less than
+    all of its shared n-grams on both sides together, so a common tie remains.
+    """
+    spark, gram, own = texts.sparkSession, W.partitionBy("gram"), W.partitionBy("id")
+    numbers = per_value(lambda: lambda text: ngrams(text).astype(np.int64), "array<long>")
+    ties = texts.join(members, "id").select("id", "n", F.explode(numbers("text")).alias("gram")).select(
+        "id", "n", F.min("id").over(gram).alias("least"), F.max("id").over(gram).alias("most")).filter("least < most")
+    ties.groupBy("id", "n", "least").agg(F.count("*").alias("times")).write.parquet(f"{folder}/ties")
+    needed_by_all = F.ceil(F.col("n") * LINK_NUMERATOR / LINK_DENOMINATOR)
+    weakest_first = own.orderBy("times", "least").rowsBetween(W.unboundedPreceding, W.currentRow)
+    strong = spark.read.parquet(f"{folder}/ties").withColumns({
+        "total": F.sum("times").over(own), "so_far": F.sum("times").over(weakest_first)}).filter(
+        (F.col("total") >= needed_by_all) & (2 * F.col("so_far") >= needed_by_all))
+    strong.select("id", "n", "least").write.parquet(f"{folder}/strong")
+    strong = spark.read.parquet(f"{folder}/strong")
+    edges = strong.filter("id != least").select(F.col("id").alias("a"), F.col("least").alias("b"))
+    return connected_components(edges).join(strong.select("id", "n").distinct(), "id")
+
+
+def tree_links(texts: DataFrame, tasks: DataFrame, ranks) -> DataFrame:
+    """Links (a, b) between similar texts(id, text) that meet in a task: tasks(id, part, component, low, high).
+
+    Texts of equal ``part`` are known to be connected.
     """
-    blocks = groups.groupBy("component").agg(F.ceil(F.greatest(
-        F.count("*") / BLOCK_SETS, F.sum("n") / BLOCK_NGRAMS)).alias("blocks"))
-    own = F.pmod(F.xxhash64("id"), F.col("blocks"))
-    pairs = F.transform(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda other: F.struct(
-        F.least(own, other).alias("low"), F.greatest(own, other).alias("high")))
-    members = groups.join(blocks, "component").select("id", "component", F.explode(pairs).alias("pair"))
-    rows = texts.join(members, "id").select("id", "text", "component", "pair.low", "pair.high")
 
     def link(rows: pa.Table) -> pa.Table:
         ids = rows.column("id").to_pylist()
-        found = spanning_links([ordered(ngrams(t.as_py()), ranks.value) for t in rows.column("text")])
+        found = spanning_links([ordered(ngrams(t.as_py()), ranks.value) for t in rows.column("text")], rows.column("part").to_pylist())
         return pa.table({"a": pa.array([ids[a] for a, _ in found], pa.int64()),
                          "b": pa.array([ids[b] for _, b in found], pa.int64())})
 
+    rows = texts.join(tasks, "id").select("id", "text", "part", "component", "low", "high")
     return rows.groupBy("component", "low", "high").applyInArrow(link, "a long, b long")
 
 
+def group_links(texts: DataFrame, groups: DataFrame, ranks, folder: str) -> DataFrame:
+    """Links (a, b) that connect the similar texts(id, text) of each candidate group.
+
+    A group beyond the size of a block is cut into blocks by a hash. A few of its sets
+    are in every block, so copies of one text are connected at once. Only sets outside the
+    largest connected part are then compared with all blocks, in chunks of a block's size.
+    """
+    spark, groups = texts.sparkSession, with_blocks(groups)
+    own = F.pmod(F.xxhash64("id"), F.col("blocks"))
+    every = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
+    hub = (F.col("blocks") > 1) & (F.pmod(F.xxhash64("id", F.lit(1)), F.greatest(F.lit(1), F.floor(F.col("sets") / HUBS))) == 0)
+    first = groups.select("id", F.col("id").alias("part"), "component", F.lit(0).alias("low"),
+                          F.explode(F.when(hub, every).otherwise(F.array(own))).alias("high"))
+    tree_links(texts, first, ranks).write.parquet(f"{folder}/links")
+    links = spark.read.parquet(f"{folder}/links")
+    large = groups.filter("blocks > 1")
+    if large.isEmpty():
+        return links
+    parts = connected_components(links).withColumnRenamed("component", "part")
+    large.join(parts, "id", "left").withColumn("part", F.coalesce("part", "id")).write.parquet(f"{folder}/parts")
+    large = spark.read.parquet(f"{folder}/parts")
+    largest = large.groupBy("component", "part").count().groupBy("component").agg(F.max_by("part", F.struct("count", "part")).alias("largest"))
+    large = large.join(largest, "component")
+    chunks = large.filter("part != largest").groupBy("component").agg(
+        F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("n") / BLOCK_NGRAMS)).alias("chunks"))
+    chunk_of = F.pmod(F.xxhash64("id", F.lit(2)), F.col("chunks"))
+    in_block = F.transform(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1), lambda chunk: F.struct(
+        chunk.alias("low"), own.alias("high")))
+    in_chunk = F.transform(every, lambda block: F.struct(chunk_of.alias("low"), block.alias("high")))
+    rest = large.join(chunks, "component").select("id", "part", "component", F.explode(
+        F.when(F.col("part") == F.col("largest"), in_block).otherwise(F.array_union(in_block, in_chunk))).alias("task"))
+    return links.unionByName(tree_links(texts, rest.select("id", "part", "component", "task.*"), ranks))
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """The group of similar documents that each one belongs to: doc_id, n_shingles, component_id.
 
@@ -267,8 +331,14 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     copies.write.parquet(f"{folder}/copies")
     copies = spark.read.parquet(f"{folder}/copies")
     firsts = sets.filter("n > 0").join(copies, "doc_id", "left_anti").select(F.col("doc_id").alias("id"), "n", "grams")
-    groups = candidate_groups(firsts, folder)
-    links = group_links(docs.withColumnRenamed("doc_id", "id"), groups, ranks)
+    texts = docs.withColumnRenamed("doc_id", "id")
+    with_blocks(candidate_groups(firsts, folder)).write.parquet(f"{folder}/groups")
+    groups = spark.read.parquet(f"{folder}/groups")
+    large = groups.filter("blocks > 1").select("id", "n")
+    groups = groups.select("id", "component", "n")
+    if not large.isEmpty():
+        groups = groups.join(large.select("id"), "id", "left_anti").unionByName(split_group(texts, large, folder))
+    links = group_links(texts, groups, ranks, folder)
     found = connected_components(links).withColumnRenamed("id", "first")
     rows = sets.select("doc_id", F.col("n").alias("n_shingles")).join(copies, "doc_id", "left")
     rows = rows.withColumn("first", F.coalesce("first", "doc_id")).join(found, "first", "left")
