@@ -3,8 +3,8 @@
 All n-grams are put in one global order, rare ones first. Two sets can only reach
 the threshold if they share one of the first n-grams of both, which a shuffle by
 n-gram finds; documents linked by such shared n-grams form candidate groups. Passages
-that many documents share can tie unlike documents into large groups, which are then
-split by all of their n-grams. Within a group the whole sets are stored in a prefix tree, frequent n-grams first, so that
+that many documents share can tie unlike documents into large groups, so groups are
+then split by all n-grams of their documents. Within a group the whole sets are stored in a prefix tree, frequent n-grams first, so that
 near copies share most of their path. A set is compared with all others by one walk
 down the tree, which counts the overlap of a shared path once and leaves subtrees
 whose remaining n-grams can't reach the threshold any more.
@@ -231,8 +231,8 @@ def with_blocks(groups: DataFrame) -> DataFrame:
     return groups.join(blocks, "component")
 
 
-def split_group(texts: DataFrame, members: DataFrame, folder: str) -> DataFrame:
-    """(id, component, n) of the members(id, n) of large groups, in smaller groups that keep all links together.
+def split_groups(texts: DataFrame, members: DataFrame, folder: str) -> DataFrame:
+    """(id, component, n) of the members(id, n) of candidate groups, in smaller groups that keep all links together.
 
     Each n-gram ties the sets that have it to the smallest of their ids. A set of n
     n-grams shares at least 3/4 n with any partner. Of its ties the weakest, which
@@ -240,10 +240,12 @@ def split_group(texts: DataFrame, members: DataFrame, folder: str) -> DataFrame:
     all of its shared n-grams on both sides together, so a common tie remains.
     """
     spark, gram, own = texts.sparkSession, W.partitionBy("gram"), W.partitionBy("id")
+    members.write.parquet(f"{folder}/candidates")
+    members = spark.read.parquet(f"{folder}/candidates")
     numbers = per_value(lambda: lambda text: ngrams(text).astype(np.int64), "array<long>")
-    ties = texts.join(members, "id").select("id", "n", F.explode(numbers("text")).alias("gram")).select(
-        "id", "n", F.min("id").over(gram).alias("least"), F.max("id").over(gram).alias("most")).filter("least < most")
-    ties.groupBy("id", "n", "least").agg(F.count("*").alias("times")).write.parquet(f"{folder}/ties")
+    ties = texts.join(members, "id").select("id", F.explode(numbers("text")).alias("gram")).select(
+        "id", F.min("id").over(gram).alias("least"), F.max("id").over(gram).alias("most")).filter("least < most")
+    ties.groupBy("id", "least").agg(F.count("*").alias("times")).join(members, "id").write.parquet(f"{folder}/ties")
     needed_by_all = F.ceil(F.col("n") * LINK_NUMERATOR / LINK_DENOMINATOR)
     weakest_first = own.orderBy("times", "least").rowsBetween(W.unboundedPreceding, W.currentRow)
     strong = spark.read.parquet(f"{folder}/ties").withColumns({
@@ -332,13 +334,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     copies = spark.read.parquet(f"{folder}/copies")
     firsts = sets.filter("n > 0").join(copies, "doc_id", "left_anti").select(F.col("doc_id").alias("id"), "n", "grams")
     texts = docs.withColumnRenamed("doc_id", "id")
-    with_blocks(candidate_groups(firsts, folder)).write.parquet(f"{folder}/groups")
-    groups = spark.read.parquet(f"{folder}/groups")
-    large = groups.filter("blocks > 1").select("id", "n")
-    groups = groups.select("id", "component", "n")
-    if not large.isEmpty():
-        groups = groups.join(large.select("id"), "id", "left_anti").unionByName(split_group(texts, large, folder))
-    links = group_links(texts, groups, ranks, folder)
+    candidates = candidate_groups(firsts, folder).select("id", "n")
+    links = group_links(texts, split_groups(texts, candidates, folder), ranks, folder)
     found = connected_components(links).withColumnRenamed("id", "first")
     rows = sets.select("doc_id", F.col("n").alias("n_shingles")).join(copies, "doc_id", "left")
     rows = rows.withColumn("first", F.coalesce("first", "doc_id")).join(found, "first", "left")
