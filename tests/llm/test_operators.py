@@ -142,6 +142,14 @@ def test_segments_find_all_pairs_within_the_edits(spark):
     assert set(line_dedup.near_equal(rows, run_folder(spark, "lines-test")).collect()) == set(want.collect())
 
 
+def test_lines_are_not_shuffled_with_each_of_their_segments(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "BROADCAST_KEYS", 0)
+    text = "The ferry to the island leaves from the old pier\nThe ferry to the island leaves from the cold pier"
+    pairs = line_dedup.near_equal(line_dedup.text_lines(table(spark, [text])), run_folder(spark, "lines-test"))
+    assert pairs.count() == 2
+    assert "substring" not in pairs._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_repeated_windows_match_brute_force(spark):
     rng = random.Random(7)
     shared = prose(rng, 40)

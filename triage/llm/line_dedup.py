@@ -13,7 +13,7 @@ functions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from triage.session import run_folder
@@ -55,15 +55,18 @@ def segment_keys(line: Column, scope: Column, edits: int = EDITS) -> Column:
 
 def near_equal(lines: DataFrame, folder: str, edits: int = EDITS) -> DataFrame:
     """Pairs (id, other) of different lines with equal numbers within ``edits``, each in both directions."""
-    scoped = lines.select("id", "line", F.xxhash64(numbers(F.col("line"))).alias("scope"))
-    keys = scoped.select("id", "line", F.explode(segment_keys(F.col("line"), F.col("scope"), edits)).alias("key"))
-    # Repeats of one line are combined before the shuffle; keys of a single line are of no use.
-    shared = keys.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).filter("low < high")
-    shared.select("key").write.parquet(f"{folder}/keys")
+    scope = F.xxhash64(numbers(F.col("line")))
+    keys = lines.select("id", F.explode(segment_keys(F.col("line"), scope, edits)).alias("key"))
+    # Keys are shuffled once and without the lines, since most belong to a single line and are of no use.
+    sharing = Window.partitionBy("key")
+    shared = keys.withColumn("low", F.min("id").over(sharing)).withColumn("high", F.max("id").over(sharing)).filter("low < high")
+    shared.select("key", "id").distinct().write.parquet(f"{folder}/keys")
     shared = lines.sparkSession.read.parquet(f"{folder}/keys")
-    if shared.count() <= BROADCAST_KEYS:
-        shared = F.broadcast(shared)
-    members = keys.join(shared, "key").groupBy("key", "id").agg(F.any_value("line").alias("line"))
+    ids = shared.select("id").distinct()
+    if ids.count() <= BROADCAST_KEYS:
+        ids = F.broadcast(ids)
+    texts = lines.join(ids, "id", "left_semi").groupBy("id").agg(F.any_value("line").alias("line"))
+    members = shared.join(texts, "id")
     other = members.select("key", F.col("id").alias("other"), F.col("line").alias("other_line"))
     pairs = members.join(other, "key").filter(
         (F.col("id") < F.col("other")) & (F.levenshtein("line", "other_line", edits) >= 0)).select("id", "other").distinct()
