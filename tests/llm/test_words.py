@@ -105,6 +105,14 @@ def test_more_symbols_find_the_same_pairs(spark):
         assert len(pairs) == len(set(pairs)) and set(pairs) == expected
 
 
+def test_neighbours_are_not_broadcast(spark, tmp_path):
+    # A file, since Spark knows its size and would broadcast what it estimates from it.
+    spark.createDataFrame([("water", 9), ("waters", 3)], "word string, n long").write.parquet(f"{tmp_path}/words")
+    pairs = spelling_variants.near_words(spark.read.parquet(f"{tmp_path}/words"))
+    assert pairs.count() == 2
+    assert "BroadcastExchange" not in pairs._jdf.queryExecution().executedPlan().toString()
+
+
 def test_no_words_have_no_variants(spark):
     docs = table(spark, [(1, None, None, None), (2, "a b", "en", "a")])
     assert spelling_variants.spelling_forms(spelling_variants.word_counts(docs)).count() == 0

@@ -142,7 +142,8 @@ def near_words(words: DataFrame, symbols: int = SYMBOLS) -> DataFrame:
     queries = coded.select("word", "n", F.explode("near").alias("own"))
     others = coded.select("own", F.col("word").alias("other"), F.col("n").alias("other_n"))
     edits = F.levenshtein("word", "other", 1)
-    return queries.join(others, "own").filter(edits == 1).drop("own")
+    # Spark estimates the lists of neighbours from the words, takes them for small, and would broadcast them.
+    return queries.join(others.hint("merge"), "own").filter(edits == 1).drop("own")
 
 
 def follow_forms(forms: DataFrame) -> DataFrame:
@@ -159,9 +160,9 @@ def follow_forms(forms: DataFrame) -> DataFrame:
         roots.write.parquet(f"{folder}/{turn}")
         roots = spark.read.schema("word string, root string").parquet(f"{folder}/{turn}")
         moving = roots.filter("word != root")
-        further = moving.select(F.col("word").alias("root"), F.col("root").alias("further"))
+        further = moving.select(F.col("word").alias("root"), F.col("root").alias("further")).hint("merge")
         if moving.join(further, "root", "left_semi").isEmpty():
-            return forms.join(roots, "word")
+            return forms.join(roots.hint("merge"), "word")
         roots = roots.join(further, "root", "left").select("word", F.coalesce("further", "root").alias("root"))
         turn += 1
 
@@ -178,7 +179,7 @@ def spelling_forms(words: DataFrame, symbols: int = SYMBOLS) -> DataFrame:
     words = spark.read.schema("word string, n long").parquet(folder)
     best = near_words(words, symbols).groupBy("word").agg(
         F.count("*").alias("n_near"), F.min(F.struct((-F.col("other_n")).alias("less"), "other")).alias("best"))
-    found = words.join(best, "word", "left").withColumn("near_n", -F.col("best.less"))
+    found = words.join(best.hint("merge"), "word", "left").withColumn("near_n", -F.col("best.less"))
     much = F.col("near_n") >= DOMINANCE * F.col("n")
     forms = found.select("word", F.when(much, F.col("best.other")).alias("form"), "n",
                          F.coalesce("n_near", F.lit(0)).alias("n_near"), F.when(much, F.col("near_n")).alias("form_n"))
