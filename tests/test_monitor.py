@@ -5,6 +5,7 @@ import math
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from triage.operators.calibration import calibration_steps
@@ -75,6 +76,16 @@ def test_queue_holds_new_messages_nearest_first(spark, small_dir):
         assert [r.rank for r in mine] == list(range(1, 51)) and order == sorted(order)
 
 
+def test_only_the_nearest_of_a_batch_go_on():
+    batch = pa.RecordBatch.from_pydict({
+        "arrival_id": list(range(6)), "message": list("abcdef"),
+        "scores": [[3.0, 1.0], [-1.0, 1.0], [2.0, 1.0], [-2.0, 0.5], [5.0, -2.0], [9.0, 9.0]]})
+    found = pa.Table.from_batches(monitor.nearest_rows(["food", "water"], 2)([batch])).to_pylist()
+    assert [(r["category"], r["arrival_id"], r["score"]) for r in found] == [
+        ("food", 1, -1.0), ("food", 2, 2.0), ("food", 3, -2.0),
+        ("water", 0, 1.0), ("water", 1, 1.0), ("water", 2, 1.0), ("water", 3, 0.5)]
+
+
 def test_drift_of_arriving_messages(spark, small_dir):
     rows = monitor.drift_job(spark, small_dir).collect()
     assert len(rows) == 3 * len({r.week for r in rows}) and all(r.week.weekday() == 0 for r in rows)
