@@ -36,3 +36,15 @@ def test_join_multiplies_repeated_ids(spark):
     got = skew_aware_join(left, right, "id", share=0.5)
     assert got.count() == 4 + 300
     assert sorted(r.b for r in got.where("id = 1").collect()) == ["p", "p", "q", "q"]
+
+
+def test_repeated_rows_go_before_labels_become_columns(spark):
+    # The placeholder id 1 is frequent enough to be joined apart.
+    messages = spark.createDataFrame([(i, "water", None, "news") for i in [1, 1, 1, *range(2, 150)]],
+                                     "id long, message string, original string, genre string")
+    packed = [(i, value) for i in range(1, 150) for value in ("a-0;b-1", "a-0;b-3", "a-1;b-0")]
+    rows, names = P.build(spark, messages, spark.createDataFrame(packed, "id long, categories string"))
+    assert names == ["a", "b"] and sorted((r.id, r.a, r.b) for r in rows.collect()) == sorted(
+        (i, *labels) for i in range(1, 150) for labels in ((0, 1), (1, 0)))
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert all("flags" in line for line in plan.splitlines() if "Aggregate" in line)
