@@ -150,6 +150,12 @@ def test_lines_are_not_shuffled_with_each_of_their_segments(spark, monkeypatch):
     assert "substring" not in pairs._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_lines_are_measured_once_for_all_their_keys(spark, capsys):
+    keys = line_dedup.line_keys(line_dedup.text_lines(table(spark, ["a line"]).repartition(2)))
+    keys.explain("simple")
+    assert capsys.readouterr().out.count("regexp_replace(") == 1
+
+
 def test_repeated_windows_match_brute_force(spark):
     rng = random.Random(7)
     shared = prose(rng, 40)

@@ -35,8 +35,8 @@ def numbers(line: Column) -> Column:
     return F.trim(F.regexp_replace(line, r"\P{Nd}+", " "))
 
 
-def segment_keys(line: Column, scope: Column, edits: int = EDITS) -> Column:
-    """Hashes of the substrings that a line shares with any line within ``edits``, together with its ``scope``.
+def segment_keys(line: Column, length: Column, scope: Column, edits: int = EDITS) -> Column:
+    """Hashes of the substrings that a line of ``length`` shares with any line within ``edits``, together with its ``scope``.
 
     For a shorter line of ``size`` characters, the i-th segment may have moved right
     by no more than the edits before it, and by no less than what the edits after it
@@ -44,7 +44,7 @@ def segment_keys(line: Column, scope: Column, edits: int = EDITS) -> Column:
     """
     parts, keys = edits + 1, []
     for less in range(edits + 1):
-        size = F.length(line) - less
+        size = length - less
         for i in range(parts):
             start, end = F.floor(size * i / parts), F.floor(size * (i + 1) / parts)
             for shift in range(-edits, edits + 1):
@@ -53,10 +53,16 @@ def segment_keys(line: Column, scope: Column, edits: int = EDITS) -> Column:
     return F.array(*keys)
 
 
+def line_keys(lines: DataFrame, edits: int = EDITS) -> DataFrame:
+    """id and key: a row per segment key of each line, whose scope is its numbers."""
+    # Length and scope are columns of their own, as Spark would work them out again for each key inside ``explode``.
+    measured = lines.select("id", "line", F.length("line").alias("length"), F.xxhash64(numbers(F.col("line"))).alias("scope"))
+    return measured.select("id", F.explode(segment_keys(F.col("line"), F.col("length"), F.col("scope"), edits)).alias("key"))
+
+
 def near_equal(lines: DataFrame, folder: str, edits: int = EDITS) -> DataFrame:
     """Pairs (id, other) of different lines with equal numbers within ``edits``, each in both directions."""
-    scope = F.xxhash64(numbers(F.col("line")))
-    keys = lines.select("id", F.explode(segment_keys(F.col("line"), scope, edits)).alias("key"))
+    keys = line_keys(lines, edits)
     # Keys are shuffled once and without the lines, since most belong to a single line and are of no use.
     sharing = Window.partitionBy("key")
     shared = keys.withColumn("low", F.min("id").over(sharing)).withColumn("high", F.max("id").over(sharing)).filter("low < high")
