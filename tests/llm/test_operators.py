@@ -6,6 +6,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -156,6 +157,16 @@ def test_lines_are_measured_once_for_all_their_keys(spark, capsys):
     assert capsys.readouterr().out.count("regexp_replace(") == 1
 
 
+def test_runs_of_windows_take_three_numbers_besides_the_document():
+    text = prose(random.Random(4), 300)
+    batch = pa.RecordBatch.from_pydict({"doc_id": pa.array([7], pa.int64()), "text": [text]})
+    runs = next(repeated_windows.emit_runs(iter([batch]))).to_pylist()
+    assert all(len(run) == 4 and run["doc_id"] == 7 for run in runs)
+    bits = repeated_windows.RUN_BITS
+    starts = [(run["run"] >> bits) + i for run in runs for i in range(run["run"] % (1 << bits))]
+    assert starts == list(range(len(text) - 99))
+
+
 def test_repeated_windows_match_brute_force(spark):
     rng = random.Random(7)
     shared = prose(rng, 40)

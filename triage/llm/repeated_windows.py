@@ -27,6 +27,8 @@ from triage.session import run_folder
 
 WINDOW = 100
 DIGIT = 24
+# A run is shuffled as one number, its first start and, in the low bits, its number of windows: at most WINDOW - DIGIT + 1.
+RUN_BITS = 7
 CHUNK = 1 << 23
 BASE = 0x9E3779B97F4A7C15 | 1
 BYTE_VALUES = np.random.default_rng(100).integers(1, 1 << 63, 256, np.uint64)
@@ -73,7 +75,8 @@ def window_runs(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, n
     last = np.r_[first[1:], len(place)] - 1
     at = place[first]
     content = hashes.of(first, last + WINDOW) + ((at - first) * 1000 + last - first).astype(np.uint64) * np.uint64(BASE)
-    return digits[at].view(np.int64), content.view(np.int64), first, last
+    # 40 bits of a digit tell nearly all apart, and take less room in a shuffle.
+    return (digits[at] >> np.uint64(24) << np.uint64(24)).view(np.int64), content.view(np.int64), first, last
 
 
 def chunks(text: str | None) -> Iterator[tuple[int, np.ndarray]]:
@@ -90,11 +93,12 @@ def emit_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for row, text in enumerate(batch.column(1).slice(at, 256)):
                 for offset, data in chunks(text.as_py()):
                     digit, content, first, last = window_runs(data)
-                    found.append((np.full(len(first), row), digit, content, first + offset, last + offset))
+                    found.append((np.full(len(first), row), digit, content, (first + offset) << RUN_BITS | last - first + 1))
             if found:
                 row, *columns = map(np.concatenate, zip(*found))
-                yield pa.RecordBatch.from_arrays([ids.take(pa.array(row)), *map(pa.array, columns)],
-                                                 ["doc_id", "digit", "content", "first", "last"])
+                # Equal doc_ids next to a row's end compress together with the start of the next row.
+                yield pa.RecordBatch.from_arrays([*map(pa.array, columns), ids.take(pa.array(row))],
+                                                 ["digit", "content", "run", "doc_id"])
 
 
 def emit_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,8 +111,8 @@ def emit_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 starts = np.repeat(inside[:, 0] - np.cumsum(inside[:, 1]) + inside[:, 1], inside[:, 1]) + np.arange(inside[:, 1].sum())
                 code = Hashes(data).of(starts, starts + WINDOW).view(np.int64)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(np.full(len(starts), row))), pa.array(code), pa.array(starts + offset)],
-                    ["doc_id", "code", "start"])
+                    [pa.array(code), pa.array(starts + offset), batch.column(0).take(pa.array(np.full(len(starts), row)))],
+                    ["code", "start", "doc_id"])
 
 
 def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,16 +167,17 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     all_gone = docs.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes")).join(copies, "doc_id").select(
         "doc_id", "n_bytes", F.col("n_bytes").alias("n_removed"), F.lit(1).cast("long").alias("n_spans"), F.lit(b"").alias("kept"))
     docs = docs.select("doc_id", "text").join(copies, "doc_id", "left_anti")
-    runs = docs.mapInArrow(emit_runs, "doc_id long, digit long, content long, first long, last long").repartition("digit")
+    runs = docs.mapInArrow(emit_runs, "digit long, content long, run long, doc_id long").repartition("digit")
     kinds = W.partitionBy("digit")
-    same = W.partitionBy("digit", "content").orderBy("doc_id", "first")
+    same = W.partitionBy("digit", "content").orderBy("doc_id", "run")
+    first, count = F.shiftright("run", RUN_BITS), F.col("run").bitwiseAND((1 << RUN_BITS) - 1)
     runs = runs.withColumn("turn", F.rank().over(same)).withColumn(
         "shared", F.min("content").over(kinds) != F.max("content").over(kinds))
-    whole = runs.filter("turn > 1").select("doc_id", span(F.col("first"), F.col("last") - F.col("first") + WINDOW).alias("span"))
+    whole = runs.filter("turn > 1").select("doc_id", span(first, count + WINDOW - 1).alias("span"))
     open_runs = runs.filter("turn = 1 and shared").groupBy("doc_id").agg(
-        F.collect_list(span(F.col("first"), F.col("last") - F.col("first") + 1)).alias("runs"))
+        F.collect_list(span(first, count)).alias("runs"))
     # Both joins deal out the texts in the same way, so that Spark shuffles them once.
-    windows = docs.join(open_runs, "doc_id", "left").mapInArrow(emit_windows, "doc_id long, code long, start long")
+    windows = docs.join(open_runs, "doc_id", "left").mapInArrow(emit_windows, "code long, start long, doc_id long")
     windows = windows.withColumn("turn", F.rank().over(W.partitionBy("code").orderBy("doc_id", "start")))
     single = windows.filter("turn > 1").select("doc_id", span(F.col("start"), F.lit(WINDOW)).alias("span"))
     gone = whole.unionByName(single).groupBy("doc_id").agg(F.collect_list("span").alias("spans"))
