@@ -151,6 +151,15 @@ def test_lines_are_not_shuffled_with_each_of_their_segments(spark, monkeypatch):
     assert "substring" not in pairs._jdf.queryExecution().optimizedPlan().toString()
 
 
+
+def test_letter_counts_tell_lines_apart_but_never_near_equal_ones(spark):
+    line = "the station reports rain and an east wind"
+    others = {line: True, line.replace("st", "aa", 1): True, line.replace("ra", "", 1): True, "ee" + line: True,
+              "the station closes for repairs until noon": False}
+    rows = spark.createDataFrame([(line, other) for other in others], "line string, other string")
+    near = line_dedup.may_be_near(line_dedup.tallies(F.col("line")), line_dedup.tallies(F.col("other")))
+    assert {r.other: r.near for r in rows.select("other", near.alias("near")).collect()} == others
+
 def test_lines_are_measured_once_for_all_their_keys(spark, capsys):
     keys = line_dedup.line_keys(line_dedup.text_lines(table(spark, ["a line"]).repartition(2)))
     keys.explain("simple")

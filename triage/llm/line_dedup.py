@@ -22,6 +22,7 @@ EDITS = 2
 MIN_CHARS = 30
 SHORT_REPEATS = 10  # short lines may repeat by chance; longer ones repeat from the second place on
 BROADCAST_KEYS = 2_000_000  # 16 MB of keys
+TALLIED = "eaoitnrs"  # frequent letters, whose counts tell most different lines apart
 
 
 def text_lines(docs: DataFrame) -> DataFrame:
@@ -60,6 +61,16 @@ def line_keys(lines: DataFrame, edits: int = EDITS) -> DataFrame:
     return measured.select("id", F.explode(segment_keys(F.col("line"), F.col("length"), F.col("scope"), edits)).alias("key"))
 
 
+def tallies(line: Column) -> Column:
+    """How often each of the ``TALLIED`` letters stands in a line."""
+    return F.array(*(F.length(line) - F.length(F.replace(line, F.lit(letter))) for letter in TALLIED))
+
+
+def may_be_near(tallied: Column, other: Column, edits: int = EDITS) -> Column:
+    """False only if two lines with these ``tallies`` lie more than ``edits`` apart, as each edit changes at most two counts by one."""
+    return sum(F.abs(tallied[i] - other[i]) for i in range(len(TALLIED))) <= 2 * edits
+
+
 def near_equal(lines: DataFrame, folder: str, edits: int = EDITS) -> DataFrame:
     """Pairs (id, other) of different lines with equal numbers within ``edits``, each in both directions."""
     keys = line_keys(lines, edits)
@@ -72,10 +83,12 @@ def near_equal(lines: DataFrame, folder: str, edits: int = EDITS) -> DataFrame:
     if ids.count() <= BROADCAST_KEYS:
         ids = F.broadcast(ids)
     texts = lines.join(ids, "id", "left_semi").groupBy("id").agg(F.any_value("line").alias("line"))
-    members = shared.join(texts, "id")
-    other = members.select("key", F.col("id").alias("other"), F.col("line").alias("other_line"))
+    members = shared.join(texts.withColumn("tallied", tallies(F.col("line"))), "id")
+    other = members.select("key", F.col("id").alias("other"), F.col("line").alias("other_line"), F.col("tallied").alias("other_tallied"))
+    # Counts are compared first, since most lines that share a key are far apart and edit distances take long.
     pairs = members.join(other, "key").filter(
-        (F.col("id") < F.col("other")) & (F.levenshtein("line", "other_line", edits) >= 0)).select("id", "other").distinct()
+        (F.col("id") < F.col("other")) & may_be_near(F.col("tallied"), F.col("other_tallied"), edits)
+        & (F.levenshtein("line", "other_line", edits) >= 0)).select("id", "other").distinct()
     return pairs.select(F.explode(F.array(F.struct("id", "other"), F.struct(
         F.col("other").alias("id"), F.col("id").alias("other")))).alias("pair")).select("pair.*")
 
