@@ -56,6 +56,32 @@ def test_candidates_are_scored_on_rows_that_no_fit_saw(spark):
     assert (first.fp + first.fn == 0).all() and (first.tp + first.tn == first.rows).all()
 
 
+def test_blocks_of_one_candidate_give_the_same_counts(spark, monkeypatch):
+    rows = [([i % 2, 2 + i % 7], [0.6, 0.8], [int(i % 7 > 3), int(i % 4 == 0)], i % 5) for i in range(60)]
+    df = spark.createDataFrame(rows, "indices array<int>, values array<double>, y array<int>, fold int")
+    found = []
+    for size in (search.BLOCK_BYTES, 1):
+        monkeypatch.setattr(search, "BLOCK_BYTES", size)
+        counts = search.candidate_counts({1: df}, ["a", "b"]).toPandas()
+        found.append(counts.sort_values(search.GROUP + ["pos"], ignore_index=True))
+    assert len(found[0]) == 18 * 5 * 2 * 2 and found[0].equals(found[1])
+
+
+def test_l1_fits_take_few_products(monkeypatch):
+    rng = np.random.default_rng(1)
+    dense = np.where(rng.random((600, 300)) < 0.05, rng.random((600, 300)), 0)
+    row, column = np.nonzero(dense)
+    signs = np.where(dense @ rng.normal(size=300) + 0.2 * rng.normal(size=600) > 0, 1.0, -1.0)
+    matrix, products = local_svm.SparseMatrix.of(row, column, dense[row, column], dense.shape), []
+    times = local_svm.SparseMatrix.times
+    monkeypatch.setattr(local_svm.SparseMatrix, "times", lambda *of: products.append(1) or times(*of))
+    _, rough, converged = local_svm.fit(matrix, signs, 10.0, True)
+    count = len(products)
+    monkeypatch.setattr(local_svm, "ROUGH", local_svm.FINE)
+    _, fine, _ = local_svm.fit(matrix, signs, 10.0, True)
+    assert converged and rough <= fine * 1.001 and count <= 0.7 * (len(products) - count)
+
+
 def test_search_scores_all_candidates_by_fold(spark):
     rows = [([i % 2], [1.0], [i % 2, int(i % 4 == 0)], i % 5) for i in range(60)]
     df = spark.createDataFrame(rows, "indices array<int>, values array<double>, y array<int>, fold int")
