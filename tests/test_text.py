@@ -52,3 +52,11 @@ def test_signed_counts_cancel_and_bucket():
 def test_murmur_handles_multibyte():
     h = murmur.murmur3_32(["é", "ab", "abc", "abcd", "abcde"])
     assert h.dtype == np.int32 and len(set(h.tolist())) == 5
+
+
+def test_repeated_terms_are_hashed_once(monkeypatch):
+    hashed, plain = [], murmur.murmur3_32
+    monkeypatch.setattr(murmur, "murmur3_32", lambda terms: hashed.extend(terms) or plain(terms))
+    rows, _, counts = murmur.count_arrays([["water", "food", "water"], None, [], ["food"]])
+    assert sorted(hashed) == ["food", "water"]
+    assert rows.tolist() == [0, 0, 3] and sorted(abs(counts).tolist()) == [1, 1, 2]
